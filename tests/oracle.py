@@ -52,12 +52,12 @@ def rows_of(pdf: pd.DataFrame, digits: int):
     out = []
     for rec in pdf.astype(object).where(pd.notnull(pdf), None).itertuples(index=False):
         out.append(tuple(_norm(v, digits) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=repr)
 
 
 def spark_rows(df, digits=9):
     rows = [tuple(_norm(v, digits) for v in r) for r in df.collect()]
-    return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(rows, key=repr)
 
 
 def assert_same(df, con, sql, digits: int = 9):
@@ -67,7 +67,7 @@ def assert_same(df, con, sql, digits: int = 9):
     want_raw = res.fetchall()
     want = sorted(
         [tuple(_norm(v, digits) for v in r) for r in want_raw],
-        key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r),
+        key=repr,
     )
     assert list(df.columns) == cols, f"columns differ: {df.columns} vs {cols}"
     if got != want:
