@@ -19,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
@@ -55,3 +56,32 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
+
+
+def ship_packages(spark: SparkSession, *package_dirs: str) -> None:
+    """Make local packages importable in Python workers (as ``--py-files`` would).
+
+    Each directory is zipped once per session into the shared checkpoint folder and added with
+    ``addPyFile``; packages already shipped are skipped.
+    """
+    import zipfile
+
+    shipped = getattr(spark, "_larder_shipped", set())
+    for pkg in package_dirs:
+        pkg = os.path.abspath(pkg)
+        if pkg in shipped:
+            continue
+        target = scratch_path(spark, f"code-{os.path.basename(pkg)}") + ".zip"
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        base = os.path.dirname(pkg)
+        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, names in os.walk(pkg):
+                if "__pycache__" in folder:
+                    continue
+                for name in names:
+                    if name.endswith((".py", ".sql")):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, base))
+        spark.sparkContext.addPyFile(target)
+        shipped.add(pkg)
+    spark._larder_shipped = shipped
