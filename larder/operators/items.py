@@ -83,9 +83,8 @@ def item_base_demand(history: DataFrame, meals: DataFrame) -> DataFrame:
     """
     levels = item_levels(history.filter(F.col("meal_id").isNotNull()), ["meal_id"])
     catalog_ids = meals.select("meal_id").filter(F.col("meal_id").isNotNull()).distinct()
-    ids = catalog_ids.unionByName(levels.select("meal_id")).distinct()
     return (
-        ids.join(levels, "meal_id", "left")
+        catalog_ids.join(levels, "meal_id", "full_outer")
         .select(
             "meal_id",
             F.coalesce("history_rows", F.lit(0)).cast("long").alias("history_rows"),
