@@ -73,8 +73,9 @@ def tenant_item_forecasts_job(
     days, summary = items.tenant_item_forecasts(read_table(spark, tables_dir, "uploaded_files"), history, as_of, horizon)
     details = items.item_details(days.select("meal_id").distinct(), meals).drop("found")
     out = output_dir or scratch_path(spark, "tenant-item-forecasts")
-    days.join(details, "meal_id", "left").write.mode("overwrite").partitionBy("user_id").parquet(f"{out}/daily")
-    summary.join(details, "meal_id", "left").write.mode("overwrite").partitionBy("user_id").parquet(f"{out}/summary")
+    # Clustering by tenant before the partitioned write gives one file per tenant folder.
+    days.join(details, "meal_id", "left").repartition("user_id").write.mode("overwrite").partitionBy("user_id").parquet(f"{out}/daily")
+    summary.join(details, "meal_id", "left").repartition("user_id").write.mode("overwrite").partitionBy("user_id").parquet(f"{out}/summary")
     stored = spark.read.parquet(f"{out}/daily")
     return stored.select(
         F.col("user_id").cast("long"), "file_id", "meal_id", "date",

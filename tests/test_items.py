@@ -15,6 +15,7 @@ JOBS = {
     "item_details": jobs.item_details_job,
     "item_history": jobs.item_history_job,
     "latest_file": jobs.latest_file_job,
+    "tenant_item_forecasts": jobs.tenant_item_forecasts_job,
 }
 
 
