@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.text import WHITESPACE_CLASS, strip_whitespace
@@ -31,9 +31,15 @@ def validate_accounts(users: DataFrame) -> DataFrame:
     email = F.lower(strip_whitespace(_text("email")))
     phone = strip_whitespace(_text("phone"))
     phone_digits = F.regexp_replace(phone, f"{WHITESPACE_CLASS}|[-()+]", "")
-    w = Window.partitionBy("_email").orderBy(F.col("created_at").asc_nulls_last(), F.col("id"))
-    dup = (F.col("_email") != "") & (F.row_number().over(w) > 1)
-    staged = users.withColumn("_email", email).withColumn("_dup", dup)
+    # The first holder of each email, by (created_at, id): a map-side combined aggregate joined
+    # back, so even an email shared by a large share of accounts never needs one sorted group.
+    with_email = users.withColumn("_email", email)
+    first_holder = with_email.filter(F.col("_email") != "").groupBy("_email").agg(
+        F.min_by("id", F.struct(F.col("created_at"), F.col("id"))).alias("_first_id")
+    )
+    staged = with_email.join(first_holder, "_email", "left").withColumn(
+        "_dup", F.coalesce(F.col("_first_id") != F.col("id"), F.lit(False))
+    ).drop("_first_id")
     errors = F.array_compact(F.array(
         F.when(first == "", F.lit("First name is required")),
         F.when(last == "", F.lit("Last name is required")),

@@ -2,7 +2,8 @@
 
 Per-tenant top-k lists use ``row_number() <= k`` over a tenant window, which Spark plans with a
 group limit on both sides of the shuffle, so even the busiest tenant ships only k rows per map
-task.  The change feed (``stock_changes``) is handled with windows over product and sequence.
+task.  The change feed (``stock_changes``) is scanned per product in sequence order, in chunks of
+sequence numbers, so a product with a very long feed is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from larder.functions.text import strip_whitespace
 # Defaults of a product row inserted without values.
 INSERT_DEFAULTS = {"current_stock": 0.0, "reorder_point": 50.0, "minimum_stock": 20.0}
 REORDER_DAYS = 7  # suggested orders always cover a week, whatever the forecast horizon
+SEQ_CHUNK = 65_536  # changes of one product per unit of parallel work
 
 
 def with_status(inventory: DataFrame) -> DataFrame:
@@ -128,12 +130,45 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
 
 
-def low_stock_crossings(changes: DataFrame) -> DataFrame:
+def chunked(feed: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
+    """Tag each change with its sequence chunk, the unit of parallel work within one product."""
+    return feed.withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk)))
+
+
+def previous_in_product(feed: DataFrame, value, name: str, ignore_nulls: bool = False) -> DataFrame:
+    """Add ``name``: ``value`` of the change before each one in its product (by seq, change id).
+
+    A segmented scan: each (product, chunk) is windowed on its own, and the first change of a
+    chunk takes the last value of the nearest earlier chunk from a per-chunk summary.  A product
+    holding a large share of the feed is thereby spread over many tasks.  With ``ignore_nulls``
+    the nearest earlier non-NULL value is taken instead.
+    """
+    order = F.struct("seq", "change_id")
+    within = Window.partitionBy("product_id", "_chunk").orderBy("seq", "change_id")
+    if ignore_nulls:
+        inside = F.last(value, ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, -1))
+        tail = F.max_by(F.when(value.isNotNull(), value), F.when(value.isNotNull(), order))
+    else:
+        inside = F.lag(value).over(within)
+        tail = F.max_by(value, order)
+    tails = feed.groupBy("product_id", "_chunk").agg(tail.alias("_tail"))
+    across = Window.partitionBy("product_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = tails.select("product_id", "_chunk", F.last("_tail", ignorenulls=ignore_nulls).over(across).alias("_carry"))
+    first_in_chunk = F.row_number().over(within) == 1
+    staged = feed.withColumn("_inside", inside).withColumn("_first", first_in_chunk)
+    joined = staged.join(carry, ["product_id", "_chunk"], "left")
+    if ignore_nulls:
+        result = F.coalesce(F.col("_inside"), F.col("_carry"))
+    else:
+        result = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_inside"))
+    return joined.withColumn(name, result).drop("_inside", "_first", "_carry")
+
+
+def low_stock_crossings(changes: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
     """Updates that move stock from above the previous reorder point to at or below the new one."""
-    feed = distinct_changes(changes)
-    w = Window.partitionBy("product_id").orderBy("seq", "change_id")
-    prev_above = F.lag(F.col("current_stock") > F.col("reorder_point")).over(w)
-    fired = feed.withColumn("_prev_above", prev_above).filter(
+    feed = chunked(distinct_changes(changes), chunk)
+    above = F.col("current_stock") > F.col("reorder_point")
+    fired = previous_in_product(feed, above, "_prev_above").filter(
         (F.col("op") == "update")
         & F.coalesce(F.col("_prev_above"), F.lit(False))
         & F.coalesce(F.col("current_stock") <= F.col("reorder_point"), F.lit(False))
@@ -158,13 +193,13 @@ def crossing_alert_columns(fired: DataFrame) -> DataFrame:
     )
 
 
-def merge_inventory(inventory: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_inventory(inventory: DataFrame, changes: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
     """Apply the change feed to the snapshot: inserts, updates and deletes in sequence order.
 
     A product belongs to one tenant: the snapshot's, or for a product new to the snapshot, the
     tenant of its earliest insert.  Changes filed under another tenant match nothing.  Presence
     before a change is decided by the latest insert or delete before it, so the whole merge is
-    one window pass and one aggregate per product, with no per-product loop.  Columns outside
+    one segmented window pass and one aggregate per product, with no per-product loop.  Columns outside
     the feed are carried over unchanged; new products get NULL there.
     """
     feed = distinct_changes(changes)
@@ -181,11 +216,10 @@ def merge_inventory(inventory: DataFrame, changes: DataFrame) -> DataFrame:
         .filter(F.col("user_id") == F.col("_owner"))
         .withColumn("_in_snap", F.coalesce("_in_snap", F.lit(False)))
     )
-    w = Window.partitionBy("product_id").orderBy("seq", "change_id").rowsBetween(Window.unboundedPreceding, -1)
     toggles = F.when(F.col("op").isin("insert", "delete"), F.col("op"))
-    last_toggle = F.last(toggles, ignorenulls=True).over(w)
-    present_before = F.when(last_toggle.isNull(), F.col("_in_snap")).otherwise(last_toggle == "insert")
-    ev = owned.withColumn("_present", present_before)
+    ev = previous_in_product(chunked(owned, chunk), toggles, "_last_toggle_before", ignore_nulls=True)
+    last_toggle = F.col("_last_toggle_before")
+    ev = ev.withColumn("_present", F.when(last_toggle.isNull(), F.col("_in_snap")).otherwise(last_toggle == "insert"))
     is_insert, is_update = F.col("op") == "insert", F.col("op") == "update"
     applied = (is_insert & ~F.col("_present")) | (is_update & F.col("_present"))
     d = INSERT_DEFAULTS
