@@ -9,13 +9,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.operators import files as file_ops
 from larder.operators import forecasts as fc_ops
 from larder.operators import sales as sales_ops
 from larder.plans.defaults import last_date_of, last_value
-from larder.session import scratch_path
 from larder.sources.tables import read_table
 
 

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from larder.operators import inventory, sales
 from larder.streaming.daily_sales import current_summary, start_daily_sales_stream
