@@ -17,6 +17,8 @@ from larder.functions.text import strip_whitespace
 
 # Defaults of a product row inserted without values.
 INSERT_DEFAULTS = {"current_stock": 0.0, "reorder_point": 50.0, "minimum_stock": 20.0}
+# Table defaults of columns an insert from the feed does not carry.
+NEW_PRODUCT_DEFAULTS = {"reorder_quantity": 100.0, "maximum_stock": 500.0}
 REORDER_DAYS = 7  # suggested orders always cover a week, whatever the forecast horizon
 SEQ_CHUNK = 65_536  # changes of one product per unit of parallel work
 
@@ -199,8 +201,10 @@ def merge_inventory(inventory: DataFrame, changes: DataFrame, chunk: int = SEQ_C
     A product belongs to one tenant: the snapshot's, or for a product new to the snapshot, the
     tenant of its earliest insert.  Changes filed under another tenant match nothing.  Presence
     before a change is decided by the latest insert or delete before it, so the whole merge is
-    one segmented window pass and one aggregate per product, with no per-product loop.  Columns outside
-    the feed are carried over unchanged; new products get NULL there.
+    one segmented window pass and one aggregate per product, with no per-product loop.  Columns
+    outside the feed are carried over unchanged; products new to the snapshot get the table
+    defaults for reorder quantity and maximum stock, their first insert time as ``created_at``
+    and NULL elsewhere.
     """
     feed = distinct_changes(changes)
     snap = inventory.select(
@@ -237,15 +241,17 @@ def merge_inventory(inventory: DataFrame, changes: DataFrame, chunk: int = SEQ_C
         F.max_by(toggles, F.when(toggles.isNotNull(), order)).alias("_last_toggle"),
         F.first("_in_snap").alias("_in_snap"),
         F.first("_owner").alias("_owner"),
+        F.min(F.when(is_insert & applied, F.col("changed_at"))).alias("_created_at"),
     )
     per_product = per_product.withColumn(
         "_present_end", F.when(F.col("_last_toggle").isNull(), F.col("_in_snap")).otherwise(F.col("_last_toggle") == "insert")
     )
-    base = inventory.withColumnRenamed("id", "product_id")
+    base = inventory.withColumnRenamed("id", "product_id").withColumn("_snap_row", F.lit(True))
     merged = base.join(per_product, "product_id", "full_outer")
     keep = F.coalesce(F.col("_present_end"), F.lit(True))
     out = merged.filter(keep)
     new_vals = F.col("_v")
+    created = F.col("_snap_row").isNull()
     cols = []
     for c in inventory.columns:
         if c == "id":
@@ -254,6 +260,11 @@ def merge_inventory(inventory: DataFrame, changes: DataFrame, chunk: int = SEQ_C
             cols.append(F.coalesce(F.col("user_id"), F.col("_owner")).alias("user_id"))
         elif c in ("product_name", "current_stock", "reorder_point", "minimum_stock", "last_updated"):
             cols.append(F.when(new_vals.isNotNull(), new_vals[c]).otherwise(F.col(c)).alias(c))
+        elif c in NEW_PRODUCT_DEFAULTS:
+            default = F.lit(NEW_PRODUCT_DEFAULTS[c]).cast(dict(inventory.dtypes)[c])
+            cols.append(F.when(created, default).otherwise(F.col(c)).alias(c))
+        elif c == "created_at":
+            cols.append(F.when(created, F.col("_created_at")).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
     return out.select(*cols)

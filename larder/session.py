@@ -85,3 +85,8 @@ def ship_packages(spark: SparkSession, *package_dirs: str) -> None:
         spark.sparkContext.addPyFile(target)
         shipped.add(pkg)
     spark._larder_shipped = shipped
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Ship this package to Python workers (no-op once per session); used before pandas functions."""
+    ship_packages(spark, os.path.dirname(os.path.abspath(__file__)))

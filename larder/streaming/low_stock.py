@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from larder.operators.inventory import crossing_alert_columns
+from larder.session import ship_library
 
 FIRED_SCHEMA = (
     "product_id long, user_id long, change_id long, seq long, current_stock double, "
@@ -54,6 +55,7 @@ def _apply_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
 
 def crossing_alerts_stream(changes: DataFrame) -> DataFrame:
     """Alerts from a streaming DataFrame of stock changes (the ``stock_changes`` columns)."""
+    ship_library(changes.sparkSession)
     fired = changes.groupBy("product_id").applyInPandasWithState(
         _apply_changes, FIRED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
