@@ -236,7 +236,8 @@ def tenant_item_forecasts(files: DataFrame, history: DataFrame, as_of, horizon:
     files' rows are shuffled.
     """
     chosen = latest_file(files).select("user_id", "file_id")
-    rows = history.filter(F.col("meal_id").isNotNull()).join(chosen, ["user_id", "file_id"], "inner")
+    # All rows of the chosen file belong to its owner, whatever tenant a row itself records.
+    rows = history.filter(F.col("meal_id").isNotNull()).drop("user_id").join(chosen, "file_id", "inner")
     keys = ["user_id", "file_id", "meal_id"]
     levels = item_levels(rows, keys).select(*keys, "level")
     days = forecast_from_levels(levels, as_of, horizon, keys)

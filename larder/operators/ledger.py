@@ -102,9 +102,9 @@ def delete_requests_from_log(audit: DataFrame) -> DataFrame:
 def cascade_delete(requests: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Delete requested files and products that belong to the requesting tenant, with their effects.
 
-    A file takes its history rows with it and leaves its forecasts without an input file; a
-    product leaves its alerts without a related item.  References are cleared only within the
-    owning tenant.  Returns the new tables, keyed like ``tables``.
+    A file takes all its history rows with it and leaves its forecasts without an input file; a
+    product leaves its alerts without a related item.  References from forecasts and alerts are
+    cleared only within the owning tenant.  Returns the new tables, keyed like ``tables``.
     """
     files, history = tables["uploaded_files"], tables["demand_history"]
     forecasts, inventory, alerts = tables["forecasts"], tables["inventory"], tables["alerts"]
@@ -131,7 +131,7 @@ def cascade_delete(requests: DataFrame, tables: dict[str, DataFrame]) -> dict[st
     new_alerts = clear(alerts, "related_item_id", gone_products)
     out = {
         "uploaded_files": drop(files, "id", "user_id", gone_files),
-        "demand_history": drop(history, "file_id", "user_id", gone_files),
+        "demand_history": history.join(gone_files.select(F.col("_id").alias("file_id")), "file_id", "left_anti"),
         "forecasts": new_forecasts,
         "inventory": drop(inventory, "id", "user_id", gone_products),
         "alerts": new_alerts,

@@ -13,7 +13,7 @@ SELECT 'uploaded_files' AS table_name, (SELECT count(*) FROM uploaded_files)::BI
        0::BIGINT AS rows_set_null
 UNION ALL
 SELECT 'demand_history', (SELECT count(*) FROM demand_history),
-       (SELECT count(*) FROM demand_history h WHERE NOT EXISTS (SELECT 1 FROM gf WHERE gf.id = h.file_id AND gf.user_id = h.user_id)), 0
+       (SELECT count(*) FROM demand_history h WHERE NOT EXISTS (SELECT 1 FROM gf WHERE gf.id = h.file_id)), 0
 UNION ALL
 SELECT 'forecasts', (SELECT count(*) FROM forecasts), (SELECT count(*) FROM forecasts),
        (SELECT count(*) FROM forecasts x WHERE EXISTS (SELECT 1 FROM gf WHERE gf.id = x.input_file_id AND gf.user_id = x.user_id))

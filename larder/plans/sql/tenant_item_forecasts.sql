@@ -3,7 +3,7 @@ WITH RECURSIVE params AS (
 ), lf AS (
     SELECT user_id, file_id FROM @@latest_file l
 ), hist AS (
-    SELECT h.* FROM demand_history h JOIN lf ON lf.user_id = h.user_id AND lf.file_id = h.file_id
+    SELECT lf.user_id, h.file_id, h.meal_id, h.week FROM demand_history h JOIN lf ON lf.file_id = h.file_id
     WHERE h.meal_id IS NOT NULL
 ), counts AS (
     SELECT user_id, file_id, meal_id, count(*) AS n, count(week) AS r, count(DISTINCT week) AS k
