@@ -56,13 +56,22 @@ def calendar_features(history: DataFrame, as_of) -> DataFrame:
     })
 
 
+# Sines and cosines are rounded to this many decimals (negative zero made positive), so the
+# features are identical whichever math library computed them.
+TRIG_DECIMALS = 12
+
+
+def _stable(x: Column) -> Column:
+    return F.round(x, TRIG_DECIMALS) + F.lit(0.0)
+
+
 def _cyclical(week_of_year: Column, month: Column) -> dict[str, Column]:
     two_pi = F.lit(2 * math.pi)
     return {
-        "week_sin": F.sin(two_pi * week_of_year / F.lit(52.0)),
-        "week_cos": F.cos(two_pi * week_of_year / F.lit(52.0)),
-        "month_sin": F.sin(two_pi * month / F.lit(12.0)),
-        "month_cos": F.cos(two_pi * month / F.lit(12.0)),
+        "week_sin": _stable(F.sin(two_pi * week_of_year / F.lit(52.0))),
+        "week_cos": _stable(F.cos(two_pi * week_of_year / F.lit(52.0))),
+        "month_sin": _stable(F.sin(two_pi * month / F.lit(12.0))),
+        "month_cos": _stable(F.cos(two_pi * month / F.lit(12.0))),
     }
 
 

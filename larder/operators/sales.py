@@ -41,7 +41,7 @@ def finish_daily_sales(parts: DataFrame) -> DataFrame:
         F.col("transaction_count").cast("long"),
         F.col("items_sold").cast("long"),
         F.col("revenue").cast("double").alias("total_revenue"),
-        F.try_divide(F.col("revenue"), F.col("amount_count")).cast("double").alias("avg_transaction_value"),
+        F.try_divide(F.col("revenue").cast("double"), F.col("amount_count").cast("double")).alias("avg_transaction_value"),
     )
 
 

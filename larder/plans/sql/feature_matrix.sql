@@ -15,8 +15,8 @@ WITH base AS (
 )
 SELECT file_id, b.center_id, meal_id, week,
        [week(d)::DOUBLE, month(d)::DOUBLE, quarter(d)::DOUBLE,
-        sin(2 * pi() * week(d) / 52.0), cos(2 * pi() * week(d) / 52.0),
-        sin(2 * pi() * month(d) / 12.0), cos(2 * pi() * month(d) / 12.0),
+        round(sin(2 * pi() * week(d) / 52.0), 12) + 0.0, round(cos(2 * pi() * week(d) / 52.0), 12) + 0.0,
+        round(sin(2 * pi() * month(d) / 12.0), 12) + 0.0, round(cos(2 * pi() * month(d) / 12.0), 12) + 0.0,
         (isodow(d) - 1)::DOUBLE, (CASE WHEN isodow(d) >= 6 THEN 1 ELSE 0 END)::DOUBLE,
         checkout_price, checkout_price - base_price, (checkout_price - base_price) / nullif(base_price, 0) * 100.0,
         CASE WHEN week IS NULL THEN fill ELSE coalesce(l1, fill) END,
