@@ -33,11 +33,38 @@ def size_label(size: Column) -> Column:
 
 
 def float_text(x: Column) -> Column:
-    """A double as its shortest round-trip decimal with at least one fractional digit ('12.0', '7.5').
+    """A double as its shortest round-trip decimal, laid out like Python's ``repr``.
 
-    Spark's double-to-string switches to exponent form from 1e7; whole numbers up to 1e16 are
-    written out in full instead, as plain decimal readers expect.
+    Positional with at least one fractional digit from 1e-4 up to 1e16 ('12.0', '7.5',
+    '0.0005', '12345678.0'), scientific outside that range ('1e-05', '1.5e+16').  Spark's
+    double-to-string already gives the shortest digits; only its exponent layout (used below
+    1e-3 and from 1e7) is rearranged here.  (The JVM of Java 17 prints a few extreme values,
+    such as the smallest denormal, with more digits than the shortest form.)
     """
-    d = x.cast("double")
-    whole = (F.abs(d) >= 1e7) & (F.abs(d) < 1e16) & (d == F.floor(d))
-    return F.when(whole, F.concat(d.cast("decimal(20,0)").cast("string"), F.lit(".0"))).otherwise(d.cast("string"))
+    text = x.cast("double").cast("string")
+    sci = text.contains("E")
+    mantissa = F.substring_index(text, "E", 1)
+    exp = F.substring_index(text, "E", -1).cast("int")
+    sign = F.when(F.startswith(mantissa, F.lit("-")), F.lit("-")).otherwise(F.lit(""))
+    trimmed = F.regexp_replace(F.regexp_replace(mantissa, "[-.]", ""), "0+$", "")
+    digits = F.when(trimmed == "", F.lit("0")).otherwise(trimmed)
+    n = F.length(digits)
+    whole_len = exp + 1
+    positional_big = F.when(
+        n <= whole_len, F.concat(digits, F.repeat(F.lit("0"), whole_len - n), F.lit(".0"))
+    ).otherwise(F.concat(F.substring(digits, F.lit(1), whole_len), F.lit("."),
+                         F.substring(digits, whole_len + F.lit(1), F.lit(1 << 20))))
+    positional_small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    rest = F.substring(digits, F.lit(2), F.lit(1 << 20))
+    scientific = F.concat(
+        F.substring(digits, 1, 1),
+        F.when(rest == "", F.lit("")).otherwise(F.concat(F.lit("."), rest)),
+        F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
+        F.when(F.abs(exp) < 10, F.concat(F.lit("0"), F.abs(exp).cast("string"))).otherwise(F.abs(exp).cast("string")),
+    )
+    laid_out = (
+        F.when((exp >= 0) & (exp < 16), positional_big)
+        .when((exp < 0) & (exp >= -4), positional_small)
+        .otherwise(scientific)
+    )
+    return F.when(sci, F.concat(sign, laid_out)).otherwise(text)

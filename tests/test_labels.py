@@ -15,9 +15,12 @@ def test_size_labels(spark):
     assert got == [None, "0 Bytes", "1.0 Bytes", "1023.0 Bytes", "1.0 KB", "1.5 KB", "2.5 MB", "1.0 GB", "3072.0 GB", "2.2 KB"]
 
 
-def test_float_text(spark):
-    df = spark.createDataFrame([(12.0,), (7.5,), (1e7,), (0.1,), (-3.25,)], "x double")
-    assert [r.t for r in df.select(float_text(F.col("x")).alias("t")).collect()] == ["12.0", "7.5", "10000000.0", "0.1", "-3.25"]
+def test_float_text_matches_python_repr(spark):
+    values = [0.0, -0.0, 12.0, 7.5, -3.25, 0.1, 0.0005, 0.00012345, 1e-05, -2.5e-07, 1e7, 1.2345678e7,
+              123456789012345.6, 9.99e15, 1e16, 1.5e16, 1.2345e20, 1e-300, 1.7976931348623157e308]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r.t for r in df.select(float_text(F.col("x")).alias("t")).collect()]
+    assert got == [repr(v) for v in values]
 
 
 INV = ("id long, user_id long, product_name string, category string, unit string, unit_price double, supplier string, "
