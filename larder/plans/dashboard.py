@@ -79,6 +79,7 @@ def daily_sales_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_calendar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sunday-first weekday number and weekend flag of each sale."""
     return sales_ops.sales_calendar(_t(spark, tables_dir, "sales_transactions"))
 
 
@@ -110,6 +111,7 @@ def open_alerts_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFra
 # File catalog ---------------------------------------------------------------------------------
 
 def classify_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Folder of each upload from keywords in its original name."""
     return file_ops.classify_files(_t(spark, tables_dir, "uploaded_files"))
 
 

@@ -35,14 +35,17 @@ def price_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def demand_lags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demand 1, 2, 3 and 7 rows back within each series, the series mean as fill."""
     return features.demand_lags(_history(spark, tables_dir))
 
 
 def demand_moving_averages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing 3- and 7-row demand means within each series, current row included."""
     return features.demand_moving_averages(_history(spark, tables_dir))
 
 
 def center_encoding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zero-based code of each row's center among the distinct centers (-1 for NULL)."""
     return features.center_encoding(_history(spark, tables_dir))
 
 

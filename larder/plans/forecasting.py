@@ -49,6 +49,7 @@ def item_forecast_job(spark: SparkSession, tables_dir: str, as_of=None, horizon:
 
 
 def item_forecast_summary_job(spark: SparkSession, tables_dir: str, as_of=None, horizon: int = 7) -> DataFrame:
+    """Total, mean, extremes, peak day and weekend/weekday means of each meal's forecast."""
     history = read_table(spark, tables_dir, "demand_history")
     return items.item_forecast_summary(
         history, read_table(spark, tables_dir, "meals"), _history_as_of(history, as_of), horizon

@@ -63,5 +63,6 @@ def merge_inventory_job(spark: SparkSession, tables_dir: str, output_dir: str |
 
 
 def clean_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product name, supplier and notes with tags, script prefixes and outer white space removed."""
     inv_df = read_table(spark, tables_dir, "inventory")
     return inv_df.select("id", *[clean_text(F.col(c)).alias(c) for c in ("product_name", "supplier", "notes")])

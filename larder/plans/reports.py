@@ -54,6 +54,7 @@ def export_reports(history: DataFrame, meals: DataFrame, forecasts: DataFrame, a
 
 def export_reports_job(spark: SparkSession, tables_dir: str, as_of=None, horizon: int = 7,
                        out_dir: str | None = None) -> DataFrame:
+    """Write per-meal and per-tenant report files; returns the meal Metric/Value rows."""
     history = read_table(spark, tables_dir, "demand_history")
     as_of = as_of if as_of is not None else last_value(history, "date")
     return export_reports(
