@@ -50,7 +50,9 @@ def _apply_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     if seq is not None:
         state.update((seq, stock, reorder, deleted))
     cols = ["product_id", "user_id", "change_id", "seq", "current_stock", "reorder_point", "product_name"]
-    yield pd.DataFrame(fired, columns=cols)
+    dtypes = ["int64", "int64", "int64", "int64", "float64", "float64", "object"]
+    out = pd.DataFrame(fired, columns=cols) if fired else pd.DataFrame({c: pd.Series(dtype=t) for c, t in zip(cols, dtypes)})
+    yield out.astype(dict(zip(cols, dtypes)))
 
 
 def crossing_alerts_stream(changes: DataFrame) -> DataFrame:
