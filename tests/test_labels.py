@@ -91,3 +91,47 @@ def test_age_shares_round_half_to_even(spark):
     got = {(r.user_id, r.age_group): (r["count"], r.percent) for r in sales.age_distribution(users, sales_df).collect()}
     assert got[(1, "18-25")] == (1, 12) and got[(1, "26-35")] == (7, 88)
     assert got[(2, "65+")] == (0, 0) and len(got) == 10
+
+
+def _size_rule(size):
+    """The size label rule written out directly: divide by 1024 while >= 1024, up to GB."""
+    if size is None:
+        return None
+    if size == 0:
+        return "0 Bytes"
+    value, unit = float(size), 0
+    while value >= 1024 and unit < 3:
+        value /= 1024.0
+        unit += 1
+    return f"{value:.1f} {['Bytes', 'KB', 'MB', 'GB'][unit]}"
+
+
+def test_size_label_matches_rule_on_many_sizes(spark):
+    import random
+
+    rng = random.Random(11)
+    sizes = [rng.randrange(0, 10 ** rng.randrange(1, 14)) for _ in range(3000)]
+    # Exact ties at one decimal in each unit (x.x5 of a unit) and unit boundaries.
+    sizes += [int(1024 ** u * (k + 0.05)) for u in range(1, 4) for k in range(1, 60)]
+    sizes += [1023, 1024, 1024 ** 2 - 1, 1024 ** 2, 1024 ** 3 - 1, 1024 ** 3, 1024 ** 4 * 5]
+    df = spark.createDataFrame([(s,) for s in sizes], "b long")
+    got = [r.l for r in df.select(size_label(F.col("b")).alias("l")).collect()]
+    bad = [(s, g, _size_rule(s)) for s, g in zip(sizes, got) if g != _size_rule(s)]
+    assert not bad, bad[:5]
+
+
+def test_report_detail_integer_mode(spark):
+    fc = spark.createDataFrame(
+        [(1, 1, dt.date(2024, 3, 4), 10.7, dt.datetime(2024, 3, 1)), (2, 1, dt.date(2024, 3, 4), 12.9, dt.datetime(2024, 3, 2)),
+         (3, 1, dt.date(2024, 3, 5), 8.2, dt.datetime(2024, 3, 1))],
+        "id long, user_id long, forecast_date date, predicted_demand double, created_at timestamp")
+    ac = spark.createDataFrame([(1, 1, dt.date(2024, 3, 4), 5.5), (2, 1, dt.date(2024, 3, 4), 4.9)],
+                               "id long, user_id long, actual_date date, actual_demand double")
+    plain = {r.date: r for r in forecasts.report_detail(fc, ac).collect()}
+    assert plain[dt.date(2024, 3, 4)].predicted == 12.9 and plain[dt.date(2024, 3, 4)].day == "Mon"
+    assert abs(plain[dt.date(2024, 3, 4)].actual - 10.4) < 1e-9 and plain[dt.date(2024, 3, 5)].actual == 0.0
+    whole = {r.date: r for r in forecasts.report_detail(fc, ac, integer_mode=True).collect()}
+    assert (whole[dt.date(2024, 3, 4)].actual, whole[dt.date(2024, 3, 4)].predicted) == (10.0, 12.0)
+    assert whole[dt.date(2024, 3, 4)].difference == 2.0 and whole[dt.date(2024, 3, 5)].difference == 0.0
+    summary = forecasts.report_summary(forecasts.report_detail(fc, ac)).first()
+    assert summary.peak_date == dt.date(2024, 3, 4) and summary.peak_value == 12.9
