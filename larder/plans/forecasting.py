@@ -66,19 +66,22 @@ def tenant_item_forecasts_job(
     """Forecast every tenant's latest processed file and store days and summaries.
 
     Writes ``daily`` and ``summary`` tables (partitioned by tenant) with category and cuisine
-    attached, and returns the daily rows read back from storage.
+    attached, and returns the daily rows read back from storage.  The summary is computed from
+    the stored daily rows, so the forecast itself runs once.
     """
     history = read_table(spark, tables_dir, "demand_history")
     meals = read_table(spark, tables_dir, "meals")
     as_of = _history_as_of(history, as_of)
-    days, summary = items.tenant_item_forecasts(read_table(spark, tables_dir, "uploaded_files"), history, as_of, horizon)
-    details = items.item_details(days.select("meal_id").distinct(), meals).drop("found")
+    days, _ = items.tenant_item_forecasts(read_table(spark, tables_dir, "uploaded_files"), history, as_of, horizon)
+    catalog = items.item_catalog(meals).select(F.col("id").alias("meal_id"), "category", "cuisine")
     out = output_dir or scratch_path(spark, "tenant-item-forecasts")
     # Clustering by tenant before the partitioned write gives one file per tenant folder.
-    days.join(details, "meal_id", "left").repartition("user_id").write.mode("overwrite").partitionBy("user_id").parquet(f"{out}/daily")
-    summary.join(details, "meal_id", "left").repartition("user_id").write.mode("overwrite").partitionBy("user_id").parquet(f"{out}/summary")
-    stored = spark.read.parquet(f"{out}/daily")
+    days.join(catalog, "meal_id", "left").repartition("user_id").write.mode("overwrite").partitionBy(
+        "user_id").parquet(f"{out}/daily")
+    stored = spark.read.parquet(f"{out}/daily").withColumn("user_id", F.col("user_id").cast("long"))
+    keys = ["user_id", "file_id", "meal_id"]
+    summary = items.forecast_summary(stored, horizon, keys).join(catalog, "meal_id", "left")
+    summary.repartition("user_id").write.mode("overwrite").partitionBy("user_id").parquet(f"{out}/summary")
     return stored.select(
-        F.col("user_id").cast("long"), "file_id", "meal_id", "date",
-        "predicted_demand", "confidence_lower", "confidence_upper",
+        "user_id", "file_id", "meal_id", "date", "predicted_demand", "confidence_lower", "confidence_upper",
     )
