@@ -135,3 +135,23 @@ def test_report_detail_integer_mode(spark):
     assert whole[dt.date(2024, 3, 4)].difference == 2.0 and whole[dt.date(2024, 3, 5)].difference == 0.0
     summary = forecasts.report_summary(forecasts.report_detail(fc, ac)).first()
     assert summary.peak_date == dt.date(2024, 3, 4) and summary.peak_value == 12.9
+
+
+def test_paging_and_processable_lists(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(i, 1, f"f{i}.csv", None, "uploads", "pending" if i % 2 else "processed", 10, t0 + dt.timedelta(hours=i))
+            for i in range(1, 106)]
+    rows += [(500, 2, "g.csv", None, "sales", "failed", 5, t0)]
+    df = spark.createDataFrame(rows, FILES)
+    page2 = files.page_files(df, page=2, size=10).orderBy("position").collect()
+    assert [r.id for r in page2] == list(range(95, 85, -1))
+    assert {(r.total_rows, r.total_pages) for r in page2} == {(105, 11)}
+    assert files.page_files(df, page=12, size=10).count() == 0
+    assert {r.user_id for r in files.page_files(df, page=1, size=10).collect()} == {1, 2}
+    requested = spark.createDataFrame([(3,), (104,), (999,)], "id long")
+    listed = {r.id: r for r in files.processable_files(df, requested).collect()}
+    assert len(listed) == 100 + 1 + 1
+    assert listed[3].requested and listed[3].can_process and listed[3].status == "pending"
+    assert listed[104].requested and not listed[104].can_process
+    assert not listed[105].requested and listed[105].can_process
+    assert 999 not in listed and listed[500].can_process is False
