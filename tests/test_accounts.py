@@ -65,3 +65,48 @@ def test_session_boundaries(spark):
     assert set(live) == {"s-live"} and live["s-live"].started_at == now - dt.timedelta(hours=2)
     state = {r.session: r.is_active for r in accounts.expire_sessions(audit, now).collect()}
     assert state == {"s-equal": True, "s-live": True, "s-inactive-user": True, "s-revoked": False}
+
+
+PROFILE = ("id long, phone string, theme_preference string, restaurant_name string, location string, "
+           "daily_customers long, plan string, last_login timestamp, updated_at timestamp")
+
+
+def test_profile_patches(spark):
+    users = spark.createDataFrame(
+        [(1, "111", "light", "A", "X", 10, "basic", T0 + dt.timedelta(days=5), T0), (2, None, None, "B", "Y", None, None, None, T0)],
+        PROFILE)
+    ev = [
+        (1, 1, "update_profile", "user", 1, json.dumps({"phone": "222"}), T0 + dt.timedelta(days=1)),
+        (2, 1, "update_profile", "user", 1, json.dumps({"phone": "333"}), T0 + dt.timedelta(days=1)),
+        (3, 1, "update_profile", "user", 1, json.dumps({"password": "made-up"}), T0 + dt.timedelta(days=9)),
+        (4, 1, "update_profile", "user", 1, json.dumps({"daily_customers": 120}), T0 + dt.timedelta(days=2)),
+        (5, 1, "login", "user", 1, json.dumps({"session": "s", "expires_at": 0}), T0 + dt.timedelta(days=3)),
+        (6, 2, "login", "user", 2, json.dumps({"session": "t", "expires_at": 0}), T0 + dt.timedelta(days=3)),
+        (7, 9, "update_profile", "user", 9, json.dumps({"plan": "pro"}), T0),
+    ]
+    got = {r.id: r for r in accounts.patch_accounts(users, spark.createDataFrame(ev, AUDIT)).collect()}
+    assert got[1].phone == "333" and got[1].daily_customers == 120 and got[1].plan == "basic"
+    assert got[1].last_login == T0 + dt.timedelta(days=5) and got[1].updated_at == T0 + dt.timedelta(days=2)
+    assert got[2].last_login == T0 + dt.timedelta(days=3) and got[2].updated_at == T0 and len(got) == 2
+
+
+def test_file_status_and_run_ledger(spark):
+    from larder.operators import ledger
+
+    files = spark.createDataFrame([(1, "pending", None, None), (2, "failed", "x", T0)],
+                                  "id long, status string, status_message string, processed_at timestamp")
+    ev = [
+        (1, 5, "status", "file", 1, json.dumps({"status": "processed", "message": "ok"}), T0 + dt.timedelta(days=1)),
+        (2, 5, "status", "file", 1, json.dumps({"status": "failed", "message": "bad"}), T0 + dt.timedelta(days=2)),
+        (3, 5, "status", "file", 1, json.dumps({"note": "made-up free text"}), T0 + dt.timedelta(days=3)),
+        (10, 5, "forecast", "model_run", 77, json.dumps({"model": "linear", "file_id": 1}), T0),
+        (11, 5, "run_completed", "model_run", 77, json.dumps({"forecast_count": 7, "accuracy": 0.9}), T0 + dt.timedelta(seconds=90)),
+        (12, 5, "forecast", "model_run", 78, json.dumps({"model": "arima", "file_id": 2}), T0),
+    ]
+    audit = spark.createDataFrame(ev, AUDIT)
+    status = {r.id: r for r in ledger.file_status(files, audit).collect()}
+    assert (status[1].status, status[1].status_message, status[1].processed_at) == ("failed", "bad", T0 + dt.timedelta(days=1))
+    assert (status[2].status, status[2].processed_at) == ("failed", T0)
+    runs = {r.run_id: r for r in ledger.model_run_ledger(audit).collect()}
+    assert (runs[77].status, runs[77].forecast_count, runs[77].duration_seconds, runs[77].input_file_id) == ("completed", 7, 90.0, 1)
+    assert (runs[78].status, runs[78].completed_at, runs[78].duration_seconds) == ("running", None, None)
