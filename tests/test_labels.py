@@ -155,3 +155,32 @@ def test_paging_and_processable_lists(spark):
     assert listed[104].requested and not listed[104].can_process
     assert not listed[105].requested and listed[105].can_process
     assert 999 not in listed and listed[500].can_process is False
+
+
+FC = "id long, user_id long, model_name string, forecast_date date, predicted_demand double, created_at timestamp"
+
+
+def test_outlook_window_and_suggestions(spark):
+    as_of = dt.date(2024, 6, 1)
+    c = dt.datetime(2024, 5, 30)
+    rows = [
+        (1, 1, "linear", as_of, 100.0, c), (2, 1, "linear", as_of + dt.timedelta(days=7), 101.0, c),
+        (3, 1, "linear", as_of + dt.timedelta(days=8), 999.0, c),
+        (4, 2, "arima", as_of, 0.0, c),
+        (5, 3, "arima", dt.date(2024, 1, 1), 5.0, c), (6, 3, "arima", dt.date(2024, 1, 2), 6.0, c),
+        (7, 3, "arima", dt.date(2024, 1, 2), 7.0, c + dt.timedelta(days=1)),
+    ]
+    fc = spark.createDataFrame(rows, FC)
+    users = spark.createDataFrame([(1,), (2,), (3,), (4,)], "id long")
+    out = {r.user_id: r for r in forecasts.demand_outlook(users, fc, as_of, 7).collect()}
+    assert (out[1].mean_demand, out[1].daily, out[1].weekly) == (100.5, 100, 704)
+    assert out[2].mean_demand == 100.0 and out[3].mean_demand == 100.0 and out[4].daily == 100
+    window = forecasts.forecast_window(fc, as_of, 7).orderBy("user_id", "forecast_date").collect()
+    by_user = {}
+    for r in window:
+        by_user.setdefault(r.user_id, []).append((r.forecast_date, r.predicted, r.in_window))
+    assert by_user[1] == [(as_of, 100.0, True), (as_of + dt.timedelta(days=7), 101.0, True)]
+    assert by_user[3] == [(dt.date(2024, 1, 1), 5.0, False), (dt.date(2024, 1, 2), 7.0, False)]
+    inv = spark.createDataFrame([_item(1, 200.0), _item(2, None), _item(3, 900.0)], INV)
+    sugg = {r.id: r for r in inventory.reorder_suggestions(inv, forecasts.demand_outlook(users, fc, as_of, 7)).collect()}
+    assert (sugg[1].suggested_order, sugg[2].suggested_order, sugg[3].suggested_order) == (503.5, None, 0.0)
