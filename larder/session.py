@@ -1,17 +1,18 @@
 """Spark session and shared scratch space.
 
 Jobs that cut lineage or stage intermediate files use the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``).  A folder is only created here when the session has none, which is
-the case for local runs and tests.
+(``spark.checkpoint.dir``).  A folder is only created here for local sessions that have none.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
+import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -36,52 +37,62 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "larde
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, creating a local one only when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session.
+
+    Only a session whose master is ``local`` may go without the setting: its driver and tasks
+    share one disk, so a temporary folder serves.  On a cluster a missing setting is an error.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not _is_local(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="larder-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif spark.sparkContext.getCheckpointDir() is None:
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path below the shared checkpoint folder (not created)."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
+    root = re.sub(r"^file:/+", "/", checkpoint_root(spark)).rstrip("/")
+    return f"{root}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    This cuts the lineage: what follows reads the files, also after executors are lost.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def ship_packages(spark: SparkSession, *package_dirs: str) -> None:
     """Make local packages importable in Python workers (as ``--py-files`` would).
 
-    Each directory is zipped once per session into the shared checkpoint folder and added with
-    ``addPyFile``; packages already shipped are skipped.
+    Each directory is zipped once per session into a temporary folder of the driver; Spark then
+    distributes the archive to the executors.
     """
-    import zipfile
-
     shipped = getattr(spark, "_larder_shipped", set())
-    for pkg in package_dirs:
-        pkg = os.path.abspath(pkg)
+    for pkg in map(os.path.abspath, package_dirs):
         if pkg in shipped:
             continue
-        target = scratch_path(spark, f"code-{os.path.basename(pkg)}") + ".zip"
-        os.makedirs(os.path.dirname(target), exist_ok=True)
-        base = os.path.dirname(pkg)
-        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-            for folder, _, names in os.walk(pkg):
-                if "__pycache__" in folder:
-                    continue
+        folder = os.path.realpath(tempfile.mkdtemp(prefix="larder-code-"))
+        target = os.path.join(folder, f"{os.path.basename(pkg)}-{uuid.uuid4().hex}.zip")
+        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+            for parent, _, names in os.walk(pkg):
                 for name in names:
                     if name.endswith((".py", ".sql")):
-                        full = os.path.join(folder, name)
-                        zf.write(full, os.path.relpath(full, base))
+                        full = os.path.join(parent, name)
+                        archive.write(full, os.path.relpath(full, os.path.dirname(pkg)))
         spark.sparkContext.addPyFile(target)
         shipped.add(pkg)
     spark._larder_shipped = shipped
