@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.columns import ascii_lower
+from larder.llm.columns import ascii_lower, free_name
 from larder.session import stored
 
 #: Everything in ASCII but letters and digits separates words.
@@ -206,3 +206,14 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, slop: int
         F.coalesce("item_ids", none).alias("item_ids"),
         F.coalesce(F.array_except("any_ids", "item_ids"), none).alias("near_item_ids"),
     )
+
+
+def keep_uncontaminated(
+    docs: DataFrame, items: DataFrame, window: int = 10, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The rows of ``docs`` without any exact match, repeated ones and those without an id included."""
+    key = free_name(docs, "row_key")
+    keyed = docs.withColumn(key, F.xxhash64(id_col, text_col))
+    documents, matches = index_and_match(keyed, items, window, 0, id_col=key, text_col=text_col)
+    hit = stored(documents.join(matches, "row", "left_semi").select(key).distinct(), "contaminated")
+    return keyed.join(hit, key, "left_anti").drop(key)
