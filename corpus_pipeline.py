@@ -13,7 +13,7 @@ from larder.llm.contamination import keep_uncontaminated
 from larder.llm.line_frequency import drop_boilerplate
 from larder.llm.packing import pack_documents
 from larder.llm.quality import quality_score
-from larder.llm.queries import GOOD_FROM, labelled_quality_model, with_packing_columns
+from larder.llm.queries import GOOD_FROM, SEQUENCE_WORDS, labelled_quality_model, with_packing_columns
 from larder.llm.simhash import keep_one_of_each
 from larder.session import stored
 from larder.sources.tables import read_table
@@ -42,7 +42,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Place every document in a training sequence."""
-    return pack_documents(with_packing_columns(docs))
+    return pack_documents(with_packing_columns(docs), SEQUENCE_WORDS)
 
 
 STAGES = [

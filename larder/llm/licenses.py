@@ -9,6 +9,8 @@ Everything runs as DataFrame expressions on one row at a time: no shuffle, no Py
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,8 +69,8 @@ RULES = [
 
 #: Sentences end at these marks before white space, and at empty lines.
 SENTENCE_END = r"(?<=[.;:!?])\s+|\n[ \t\r]*\n"
-#: Any text with a known sentence has one of these words.
-CLUES = "licen|redistribut|permission|copyright notice|the software is provided|free software"
+#: Every known sentence has one of these in lower case.
+CLUES = ("licen", "redistribut", "permission", "copyright notice", "the software is provided")
 
 
 def _normalised(sentence: Column) -> Column:
@@ -89,18 +91,19 @@ def scan_licences(
     text_col: str = "text",
     sentences: dict[str, str] = SENTENCES,
     rules: list[tuple[str, list[str]]] = RULES,
-    clues: str = CLUES,
+    clues: tuple[str, ...] = CLUES,
 ) -> DataFrame:
     """Licences of every document that holds a known licence sentence.
 
     Columns: the id, ``licences`` (each once, in rule order), ``sentences`` (identifiers as they
-    stand in the text) and ``unmatched`` (those that no rule took).  ``clues`` is a pattern that every
-    text with a known sentence must match in lower case; it spares the others the work.
+    stand in the text) and ``unmatched`` (those that no rule took).  Every sentence must have one of the
+    ``clues`` in lower case; texts without any are passed over.
 
     Documents without a known sentence, null and empty texts have no row.  Repeated rows each have
     one, and a row without an id keeps its null.
     """
-    marked = docs.select(F.col(id_col), F.col(text_col).alias("text")).where(F.lower("text").rlike(clues))
+    texts = docs.select(F.col(id_col), F.col(text_col).alias("text"), F.lower(text_col).alias("lower"))
+    marked = texts.where(reduce(Column.__or__, (F.contains("lower", F.lit(clue)) for clue in clues)))
     marked = marked.select(id_col, _sentence_ids(F.col("text"), sentences).alias("ids"))
     marked = marked.where(F.exists("ids", lambda name: name != "?"))
     start = F.struct(

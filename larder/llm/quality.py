@@ -2,7 +2,8 @@
 
 Two zstandard dictionaries are built from texts labelled good and bad.  Every whole text is compressed
 with each, piece by piece, so that the dictionary counts throughout a long text.  The difference of
-the two sizes, divided by the text's own size, becomes the probability of the good label.
+the two sizes, divided by the text's own size, becomes the probability of the good label.  A short
+text says little, so its difference is drawn towards that of a typical text.
 """
 
 from __future__ import annotations
@@ -22,19 +23,23 @@ from larder.session import ship_library
 LEVEL = 3
 PIECE = 2048
 DICTIONARY_BYTES = 112_640
+#: A typical text counts as much as this many bytes of the text itself.
+TYPICAL_BYTES = 200
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Dictionaries, and slope and intercept of the calibration; without dictionaries every text is good."""
+    """Dictionaries, what the good one saves per byte of a typical text, and slope and intercept of the
+    calibration.  Without dictionaries every text is good."""
 
     good: bytes = b""
     bad: bytes = b""
+    typical: float = 0.0
     slope: float = 0.0
     intercept: float = 30.0
 
-    def differences(self, texts: list[str | None]) -> np.ndarray:
-        """Bytes that the good examples save over the bad ones, per byte of text; 0 for empty texts."""
+    def savings(self, texts: list[str | None]) -> np.ndarray:
+        """Bytes that the good examples save over the bad ones; 0 for empty texts."""
         if not self.good or not self.bad:
             return np.zeros(len(texts))
         compressors = []
@@ -50,11 +55,17 @@ class QualityModel:
             if data:
                 pieces = [data[at : at + PIECE] for at in range(0, len(data), PIECE)]
                 bad, good = (sum(len(c.compress(piece)) for piece in pieces) for c in compressors)
-                out[i] = (bad - good) / len(data)
+                out[i] = bad - good
         return out
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.differences(texts) + self.intercept, -30, 30)))
+        sizes = np.array([len(text.encode()) if text else 0 for text in texts])
+        difference = _per_byte(self.savings(texts), sizes, self.typical)
+        return 1 / (1 + np.exp(-np.clip(self.slope * difference + self.intercept, -30, 30)))
+
+
+def _per_byte(savings: np.ndarray, sizes: np.ndarray, typical: float) -> np.ndarray:
+    return (savings + TYPICAL_BYTES * typical) / (sizes + TYPICAL_BYTES)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -106,14 +117,17 @@ def train_quality(
     counts = dict(labelled.groupBy("label").count().collect())
     chosen = labelled.where(half == 1).select("label", "text", F.row_number().over(order).alias("n"))
     chosen = chosen.where(F.col("n") <= documents_per_label)
-    rows = chosen.select("label", _column(F.col("text"), model.differences).alias("x")).toPandas()
+    rows = chosen.select("label", F.octet_length("text").alias("size"), _column(F.col("text"), model.savings).alias("saved"))
+    rows = rows.toPandas()
     if rows["label"].nunique() < 2:
         return QualityModel()
-    x, y = rows["x"].to_numpy(), rows["label"].to_numpy()
-    slope, intercept = _logistic(x, y)
-    # The two samples may be cut to other shares than the labels have among all rows.
+    size, saved, y = rows["size"].to_numpy(), rows["saved"].to_numpy(), rows["label"].to_numpy()
+    # The samples may be cut to other shares than the labels have among all rows.
+    weight = np.where(y == 1, counts[1] / (y == 1).sum(), counts[0] / (y == 0).sum())
+    typical = float(np.average(saved / size, weights=weight))
+    slope, intercept = _logistic(_per_byte(saved, size, typical), y)
     shift = np.log(counts[1] / counts[0]) - np.log((y == 1).sum() / (y == 0).sum())
-    return QualityModel(good, bad, slope, intercept + float(shift))
+    return QualityModel(good, bad, typical, slope, intercept + float(shift))
 
 
 def _column(text: Column, function) -> Column:
@@ -127,5 +141,5 @@ def _column(text: Column, function) -> Column:
 
 def quality_score(text: Column, model: QualityModel) -> Column:
     """Probability, from 0 to 1, that a whole text is good.  Null and empty texts get the score of a
-    text that neither dictionary helps with."""
+    typical text."""
     return _column(text, model.scores)

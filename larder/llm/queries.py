@@ -23,6 +23,8 @@ from larder.sources.tables import read_table
 
 #: From this probability on, a text counts as good.
 GOOD_FROM = 0.7
+#: A source comes once in a sequence, so longer ones would stay half empty where one source is large.
+SEQUENCE_WORDS = 1024
 
 
 def licences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,8 +86,8 @@ def with_packing_columns(docs: DataFrame) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Place of every document in training sequences of 2,048 words."""
-    return pack_documents(with_packing_columns(read_table(spark, tables_dir, "documents")))
+    """Place of every document in training sequences of ``SEQUENCE_WORDS`` words."""
+    return pack_documents(with_packing_columns(read_table(spark, tables_dir, "documents")), SEQUENCE_WORDS)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
