@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -22,3 +22,15 @@ def ascii_lower(text: Column) -> Column:
 def held_out(doc_id: Column) -> Column:
     """True for the quarter of documents that no model learns from (crc32 of the id, modulo 4, is 2)."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def sample_per_label(labels: DataFrame, docs: DataFrame, id_col: str, text_col: str, per_label: int) -> DataFrame:
+    """Texts of at most ``per_label`` documents of each label: ``label`` and ``text``.
+
+    ``labels`` has the columns ``id`` and ``label``.  Hashes of the ids choose the documents, so the
+    sample does not change between runs.  Only the chosen ids travel to the texts.
+    """
+    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
+    chosen = labels.select("id", "label", F.row_number().over(order).alias("n")).where(F.col("n") <= per_label)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") > 0)
+    return texts.join(F.broadcast(chosen), "id").select("label", "text")

@@ -14,10 +14,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from larder.llm.columns import sample_per_label
 from larder.session import ship_library
 
 SLOT_BITS = 16
@@ -83,20 +84,20 @@ def _count_trigrams(docs: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"lang": [docs["lang"].iloc[0]], "counts": [counts.tobytes()]})
 
 
-def train_language(docs: DataFrame, lang: str = "lang", text: str = "text", documents_per_language: int = 2000) -> LanguageModel:
-    """Learn from the rows of ``docs`` that have a language and a text.
+def train_language(
+    docs: DataFrame, lang: str = "lang", id_col: str = "doc_id", text_col: str = "text", documents_per_language: int = 2000
+) -> LanguageModel:
+    """Learn from the rows of ``docs`` that have an id, a language and a text.
 
     At most ``documents_per_language`` whole texts of each language are used, chosen by a hash of the
-    text; every language counts the same.  Without such rows the model knows no language.
+    id; every language counts the same.  Without such rows the model knows no language.
     """
     ship_library(docs.sparkSession)
-    rows = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).where(
-        F.col("lang").isNotNull() & (F.length("text") > 0)
-    )
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    chosen = rows.select("lang", "text", F.row_number().over(order).alias("n")).where(F.col("n") <= documents_per_language)
-    found = chosen.select("lang", "text").groupBy("lang").applyInPandas(_count_trigrams, "lang string, counts binary")
-    found = sorted(found.collect())
+    labelled = docs.select(F.col(id_col).alias("id"), F.col(lang).cast("string").alias("label"))
+    labelled = labelled.where(F.col("id").isNotNull() & F.col("label").isNotNull())
+    chosen = sample_per_label(labelled, docs, id_col, text_col, documents_per_language)
+    found = chosen.select(F.col("label").alias("lang"), "text").groupBy("lang")
+    found = sorted(found.applyInPandas(_count_trigrams, "lang string, counts binary").collect())
     if not found:
         return LanguageModel()
     counts = np.stack([np.frombuffer(row.counts, dtype=np.int64) for row in found]).astype(np.float64)

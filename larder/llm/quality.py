@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from larder.llm.columns import sample_per_label
 from larder.session import ship_library
 
 LEVEL = 3
@@ -84,28 +85,36 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def train_quality(
-    docs: DataFrame, label: str = "quality", text: str = "text", pieces_per_label: int = 4000, documents_per_label: int = 4000
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "quality",
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    documents_per_label: int = 8000,
+    pieces_per_label: int = 4000,
 ) -> QualityModel:
-    """Learn from rows of ``docs`` whose label is 1 (good) or 0 (bad).
+    """Learn from ``labels``, which say of documents whether they are good (1) or bad (0).
 
-    Dictionaries are built from at most ``pieces_per_label`` pieces of 2,048 characters per label, the
-    calibration from at most ``documents_per_label`` other texts per label; hashes of the text choose
-    both.  Both labels weigh as often as they occur.  Without texts of both labels, or with too few for
+    At most ``documents_per_label`` documents of each label are used, chosen by a hash of the id.
+    Half of them give the dictionaries, up to ``pieces_per_label`` pieces of 2,048 characters per label;
+    the other half gives the calibration, in which labels weigh as often as they occur.  Other labels,
+    and rows without an id or a text, are left out.  Without texts of both labels, or with too few for
     a dictionary, the model has nothing against any text and scores all of them 1.
     """
     ship_library(docs.sparkSession)
-    labelled = docs.select(F.col(label).cast("int").alias("label"), F.col(text).alias("text")).where(
-        F.col("label").isin(0, 1) & (F.length("text") > 0)
-    )
+    labelled = labels.select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("label"))
+    labelled = labelled.where(F.col("label").isin(0, 1) & F.col("id").isNotNull())
+    counts = dict(labelled.groupBy("label").count().collect())
+    chosen = sample_per_label(labelled, docs, id_col, text_col, documents_per_label)
+    # By the text, so that copies of one document do not stand on both sides.
     half = F.pmod(F.xxhash64("text"), F.lit(2))
-    order = Window.partitionBy("label").orderBy(F.xxhash64("text", F.lit(7)), "text")
     starts = F.sequence(F.lit(1), F.length("text"), F.lit(PIECE))
+    order = Window.partitionBy("label").orderBy(F.xxhash64("text"), "text")
     pieces = (
-        labelled.where(half == 0)
+        chosen.where(half == 0)
         .select("label", F.explode(F.transform(starts, lambda at: F.substring(F.col("text"), at, PIECE))).alias("text"))
-        .select("label", "text", F.row_number().over(order).alias("n"))
-        .where(F.col("n") <= pieces_per_label)
-        .select("label", "text")
+        .select("label", "text", F.row_number().over(order).alias("place"))
+        .where(F.col("place") <= pieces_per_label)
         .collect()
     )
     samples = {k: [row.text.encode() for row in pieces if row.label == k] for k in (0, 1)}
@@ -113,12 +122,8 @@ def train_quality(
         bad, good = (zstandard.train_dictionary(DICTIONARY_BYTES, samples[k], level=LEVEL).as_bytes() for k in (0, 1))
     except (zstandard.ZstdError, ValueError):
         return QualityModel()
-    model = QualityModel(good, bad)
-    counts = dict(labelled.groupBy("label").count().collect())
-    chosen = labelled.where(half == 1).select("label", "text", F.row_number().over(order).alias("n"))
-    chosen = chosen.where(F.col("n") <= documents_per_label)
-    rows = chosen.select("label", F.octet_length("text").alias("size"), _column(F.col("text"), model.savings).alias("saved"))
-    rows = rows.toPandas()
+    saved = _column(F.col("text"), QualityModel(good, bad).savings).alias("saved")
+    rows = chosen.where(half == 1).select("label", F.octet_length("text").alias("size"), saved).toPandas()
     if rows["label"].nunique() < 2:
         return QualityModel()
     size, saved, y = rows["size"].to_numpy(), rows["saved"].to_numpy(), rows["label"].to_numpy()

@@ -102,8 +102,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def labelled_quality_model(spark: SparkSession, tables_dir: str) -> QualityModel:
     """A quality model from the labelled documents that are not held out."""
-    docs = read_table(spark, tables_dir, "documents").where(~held_out(F.col("doc_id"))).select("doc_id", "text")
-    return train_quality(docs.join(read_table(spark, tables_dir, "labels").select("doc_id", "quality"), "doc_id"))
+    labels = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")))
+    return train_quality(read_table(spark, tables_dir, "documents"), labels)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
