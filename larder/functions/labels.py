@@ -41,30 +41,13 @@ def float_text(x: Column) -> Column:
     1e-3 and from 1e7) is rearranged here.  (The JVM of Java 17 prints a few extreme values,
     such as the smallest denormal, with more digits than the shortest form.)
     """
-    text = x.cast("double").cast("string")
-    sci = text.contains("E")
-    mantissa = F.substring_index(text, "E", 1)
-    exp = F.substring_index(text, "E", -1).cast("int")
-    sign = F.when(F.startswith(mantissa, F.lit("-")), F.lit("-")).otherwise(F.lit(""))
-    trimmed = F.regexp_replace(F.regexp_replace(mantissa, "[-.]", ""), "0+$", "")
-    digits = F.when(trimmed == "", F.lit("0")).otherwise(trimmed)
-    n = F.length(digits)
-    whole_len = exp + 1
-    positional_big = F.when(
-        n <= whole_len, F.concat(digits, F.repeat(F.lit("0"), whole_len - n), F.lit(".0"))
-    ).otherwise(F.concat(F.substring(digits, F.lit(1), whole_len), F.lit("."),
-                         F.substring(digits, whole_len + F.lit(1), F.lit(1 << 20))))
-    positional_small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    rest = F.substring(digits, F.lit(2), F.lit(1 << 20))
-    scientific = F.concat(
-        F.substring(digits, 1, 1),
-        F.when(rest == "", F.lit("")).otherwise(F.concat(F.lit("."), rest)),
-        F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.when(F.abs(exp) < 10, F.concat(F.lit("0"), F.abs(exp).cast("string"))).otherwise(F.abs(exp).cast("string")),
-    )
-    laid_out = (
-        F.when((exp >= 0) & (exp < 16), positional_big)
-        .when((exp < 0) & (exp >= -4), positional_small)
+    text, size = x.cast("double").cast("string"), F.abs(x.cast("double"))
+    # A decimal of this scale holds every digit of a double in the positional range.
+    positional = F.regexp_replace(text.try_cast("decimal(38,21)").cast("string"), r"(\.\d+?)0+$", "$1")
+    digits = F.regexp_replace(F.substring_index(text, "E", 1), r"\.0$", "")
+    scientific = F.format_string("%se%+03d", digits, F.substring_index(text, "E", -1).try_cast("int"))
+    return (
+        F.when(~text.contains("E"), text)
+        .when((size >= 1e-4) & (size < 1e16), positional)
         .otherwise(scientific)
     )
-    return F.when(sci, F.concat(sign, laid_out)).otherwise(text)

@@ -18,7 +18,7 @@ from larder.functions.text import strip_whitespace
 # Defaults of a product row inserted without values.
 INSERT_DEFAULTS = {"current_stock": 0.0, "reorder_point": 50.0, "minimum_stock": 20.0}
 # Table defaults of columns an insert from the feed does not carry.
-NEW_PRODUCT_DEFAULTS = {"reorder_quantity": 100.0, "maximum_stock": 500.0}
+NEW_PRODUCT_DEFAULTS = {"reorder_quantity": 100.0, "maximum_stock": 500.0, "unit": "kg"}
 REORDER_DAYS = 7  # suggested orders always cover a week, whatever the forecast horizon
 SEQ_CHUNK = 65_536  # changes of one product per unit of parallel work
 
@@ -86,7 +86,10 @@ def reorder_suggestions(inventory: DataFrame, outlook: DataFrame) -> DataFrame:
 
 def inventory_alerts(inventory: DataFrame, per_kind: int = 5) -> DataFrame:
     """Each tenant's lowest-stock critical products, then its lowest-stock low products, as alerts."""
-    st = with_status(inventory).filter(F.col("status").isin(CRITICAL, LOW))
+    stock, minimum = F.col("current_stock"), F.col("minimum_stock")
+    # Low needs both comparisons to hold: a product without a minimum is not known to be above it.
+    kind = F.when(stock <= minimum, CRITICAL).when((stock > minimum) & (stock <= F.col("reorder_point")), LOW)
+    st = inventory.withColumn("status", kind).filter(F.col("status").isNotNull())
     w = Window.partitionBy("user_id", "status").orderBy(F.col("current_stock"), F.col("id"))
     top = st.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= per_kind)
     n_critical = F.max(F.when(F.col("status") == CRITICAL, F.col("_rn"))).over(Window.partitionBy("user_id"))
@@ -195,37 +198,46 @@ def crossing_alert_columns(fired: DataFrame) -> DataFrame:
     )
 
 
+# Change ids of a product's inserts and deletes that take effect, replayed in order from the
+# snapshot's owner: an insert where the product is absent, a delete by its owner.
+_EFFECTIVE_SWITCHES = """
+    aggregate(
+        _switches,
+        named_struct('owner', _snap_user, 'ids', cast(array() as array<bigint>)),
+        (state, s) -> CASE
+            WHEN s.op = 'insert' AND state.owner IS NULL
+                THEN named_struct('owner', s.user_id, 'ids', concat(state.ids, array(s.change_id)))
+            WHEN s.op = 'delete' AND state.owner = s.user_id
+                THEN named_struct('owner', cast(null as bigint), 'ids', concat(state.ids, array(s.change_id)))
+            ELSE state END,
+        state -> state.ids)
+"""
+
+
 def merge_inventory(inventory: DataFrame, changes: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
     """Apply the change feed to the snapshot: inserts, updates and deletes in sequence order.
 
-    A product belongs to one tenant: the snapshot's, or for a product new to the snapshot, the
-    tenant of its earliest insert.  Changes filed under another tenant match nothing.  Presence
-    before a change is decided by the latest insert or delete before it, so the whole merge is
-    one segmented window pass and one aggregate per product, with no per-product loop.  Columns
-    outside the feed are carried over unchanged; products new to the snapshot get the table
-    defaults for reorder quantity and maximum stock, their first insert time as ``created_at``
-    and NULL elsewhere.
+    A product that is present belongs to one tenant: the snapshot's, or that of the insert that
+    added it.  Updates and deletes of other tenants match nothing, and a deleted product may be
+    inserted again by anyone.  Inserts and deletes are few per product and are replayed to find
+    those that take effect; the latest of these before a change decides who owns the product then.
+    So the updates need no per-product loop.  Columns outside the feed are carried over unchanged;
+    products that are new, or new to their tenant, get the table defaults for reorder quantity,
+    maximum stock and unit, their first insert time as ``created_at`` and NULL elsewhere.
     """
     feed = distinct_changes(changes)
-    snap = inventory.select(
-        F.col("id").alias("product_id"), F.col("user_id").alias("_snap_user"), F.lit(True).alias("_in_snap")
-    )
-    first_insert = feed.filter(F.col("op") == "insert").groupBy("product_id").agg(
-        F.min_by("user_id", F.struct("seq", "change_id")).alias("_insert_user")
-    )
-    owned = (
-        feed.join(snap, "product_id", "left")
-        .join(first_insert, "product_id", "left")
-        .withColumn("_owner", F.coalesce("_snap_user", "_insert_user"))
-        .filter(F.col("user_id") == F.col("_owner"))
-        .withColumn("_in_snap", F.coalesce("_in_snap", F.lit(False)))
-    )
-    toggles = F.when(F.col("op").isin("insert", "delete"), F.col("op"))
-    ev = previous_in_product(chunked(owned, chunk), toggles, "_last_toggle_before", ignore_nulls=True)
-    last_toggle = F.col("_last_toggle_before")
-    ev = ev.withColumn("_present", F.when(last_toggle.isNull(), F.col("_in_snap")).otherwise(last_toggle == "insert"))
+    snap = inventory.select(F.col("id").alias("product_id"), F.col("user_id").alias("_snap_user"))
     is_insert, is_update = F.col("op") == "insert", F.col("op") == "update"
-    applied = (is_insert & ~F.col("_present")) | (is_update & F.col("_present"))
+    switches = feed.filter(F.col("op").isin("insert", "delete")).groupBy("product_id").agg(
+        F.array_sort(F.collect_list(F.struct("seq", "change_id", "op", "user_id"))).alias("_switches")
+    )
+    replayed = switches.join(snap, "product_id", "left").select(F.explode(F.expr(_EFFECTIVE_SWITCHES)).alias("change_id"))
+    owned = feed.join(replayed.withColumn("_takes_effect", F.lit(True)), "change_id", "left").join(snap, "product_id", "left")
+    # The tenant that owns the product after an effective insert or delete, as a one-field struct.
+    switch = F.when(F.col("_takes_effect"), F.struct(F.when(is_insert, F.col("user_id")).alias("owner")))
+    ev = previous_in_product(chunked(owned, chunk), switch, "_switch_before", ignore_nulls=True)
+    owner_before = F.when(F.col("_switch_before").isNull(), F.col("_snap_user")).otherwise(F.col("_switch_before.owner"))
+    applied = (is_insert & F.col("_takes_effect")) | (is_update & (owner_before == F.col("user_id")))
     d = INSERT_DEFAULTS
     values = F.struct(
         F.col("product_name").alias("product_name"),
@@ -233,31 +245,29 @@ def merge_inventory(inventory: DataFrame, changes: DataFrame, chunk: int = SEQ_C
         F.when(is_insert, F.coalesce("reorder_point", F.lit(d["reorder_point"]))).otherwise(F.col("reorder_point")).alias("reorder_point"),
         F.when(is_insert, F.coalesce("minimum_stock", F.lit(d["minimum_stock"]))).otherwise(F.col("minimum_stock")).alias("minimum_stock"),
         F.col("changed_at").alias("last_updated"),
-        F.col("user_id").alias("user_id"),
     )
     order = F.struct("seq", "change_id")
     per_product = ev.groupBy("product_id").agg(
         F.max_by(F.when(applied, values), F.when(applied, order)).alias("_v"),
-        F.max_by(toggles, F.when(toggles.isNotNull(), order)).alias("_last_toggle"),
-        F.first("_in_snap").alias("_in_snap"),
-        F.first("_owner").alias("_owner"),
+        F.max_by(switch, F.when(switch.isNotNull(), order)).alias("_last_switch"),
+        F.first("_snap_user").alias("_snap_user"),
         F.min(F.when(is_insert & applied, F.col("changed_at"))).alias("_created_at"),
     )
     per_product = per_product.withColumn(
-        "_present_end", F.when(F.col("_last_toggle").isNull(), F.col("_in_snap")).otherwise(F.col("_last_toggle") == "insert")
-    )
+        "_owner", F.when(F.col("_last_switch").isNull(), F.col("_snap_user")).otherwise(F.col("_last_switch.owner"))
+    ).drop("_snap_user").withColumn("_changed", F.lit(True))
     base = inventory.withColumnRenamed("id", "product_id").withColumn("_snap_row", F.lit(True))
     merged = base.join(per_product, "product_id", "full_outer")
-    keep = F.coalesce(F.col("_present_end"), F.lit(True))
-    out = merged.filter(keep)
+    out = merged.filter(F.col("_changed").isNull() | F.col("_owner").isNotNull())
     new_vals = F.col("_v")
-    created = F.col("_snap_row").isNull()
+    created = F.col("_snap_row").isNull() | (F.col("_owner") != F.col("user_id"))
+    created = F.coalesce(created, F.lit(False))
     cols = []
     for c in inventory.columns:
         if c == "id":
             cols.append(F.col("product_id").alias("id"))
         elif c == "user_id":
-            cols.append(F.coalesce(F.col("user_id"), F.col("_owner")).alias("user_id"))
+            cols.append(F.coalesce(F.col("_owner"), F.col("user_id")).alias("user_id"))
         elif c in ("product_name", "current_stock", "reorder_point", "minimum_stock", "last_updated"):
             cols.append(F.when(new_vals.isNotNull(), new_vals[c]).otherwise(F.col(c)).alias(c))
         elif c in NEW_PRODUCT_DEFAULTS:
@@ -266,5 +276,5 @@ def merge_inventory(inventory: DataFrame, changes: DataFrame, chunk: int = SEQ_C
         elif c == "created_at":
             cols.append(F.when(created, F.col("_created_at")).otherwise(F.col(c)).alias(c))
         else:
-            cols.append(F.col(c))
+            cols.append(F.when(~created, F.col(c)).alias(c))
     return out.select(*cols)

@@ -67,7 +67,7 @@ def item_levels(history: DataFrame, keys: Sequence[str] = ("meal_id",)) -> DataF
 
 
 def _level_expr(r, k, rows):
-    ratio = F.try_divide(r.cast("double"), k.cast("double")) * F.lit(LEVEL_ROWS_FACTOR)
+    ratio = F.try_divide(F.lit(LEVEL_ROWS_FACTOR) * r.cast("double"), k.cast("double"))
     clamped = F.greatest(F.lit(LEVEL_MIN), F.least(F.lit(LEVEL_MAX), ratio))
     return (
         F.when(F.coalesce(rows, F.lit(0)) == 0, F.lit(LEVEL_NO_HISTORY))

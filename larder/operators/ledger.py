@@ -43,9 +43,8 @@ RUN_STARTED, RUN_COMPLETED, RUN_FAILED = "forecast", "run_completed", "run_faile
 def model_run_ledger(audit: DataFrame) -> DataFrame:
     """One row per forecast run from its start, completion and failure events.
 
-    Owner, model and input file come from the earliest start event that records them (a start
-    logged with missing details leaves them to its re-logged copy); the ending is the latest
-    completion or failure, whose fields are taken as logged.
+    Owner, model and input file are those of the earliest start event, NULL where it lacks them;
+    the ending is the latest completion or failure, whose fields are taken as logged.
     """
     ev = audit.filter((F.col("entity_type") == "model_run") & F.col("entity_id").isNotNull())
     d = F.from_json(
@@ -55,17 +54,11 @@ def model_run_ledger(audit: DataFrame) -> DataFrame:
     order = F.struct("created_at", "id")
     is_start = F.col("action") == RUN_STARTED
     is_end = F.col("action").isin(RUN_COMPLETED, RUN_FAILED)
-    def earliest_start(value, name):
-        known = is_start & value.isNotNull()
-        return F.min_by(F.when(known, value), F.when(known, order)).alias(name)
-
+    start = F.struct(
+        "user_id", F.col("_d.model").alias("model"), F.col("_d.file_id").alias("file_id"), F.col("created_at").alias("at")
+    )
     runs = staged.groupBy("run_id").agg(
-        F.struct(
-            earliest_start(F.col("user_id"), "user_id"),
-            earliest_start(F.col("_d.model"), "model"),
-            earliest_start(F.col("_d.file_id"), "file_id"),
-            F.min(F.when(is_start, F.col("created_at"))).alias("at"),
-        ).alias("_start"),
+        F.min_by(F.when(is_start, start), F.when(is_start, order)).alias("_start"),
         F.max_by(F.when(is_end, F.struct(
             F.col("action").alias("action"), F.col("created_at").alias("at"),
             F.col("_d.forecast_count").alias("count"), F.col("_d.accuracy").alias("accuracy"),

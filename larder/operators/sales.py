@@ -9,8 +9,6 @@ from larder.functions.calendar import utc_date, weekday_sunday0
 
 AGE_GROUPS = ("18-25", "26-35", "36-50", "51-65", "65+")
 MONEY = "decimal(38,10)"
-# Groups whose sketch estimate is at or below this are counted exactly.
-EXACT_DISTINCT_BELOW = 200
 
 
 def sales_calendar(sales: DataFrame) -> DataFrame:
@@ -45,21 +43,13 @@ def finish_daily_sales(parts: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_customers(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct transaction ids per tenant and day: HyperLogLog for large days, exact for small ones.
+def approx_daily_customers(sales: DataFrame) -> DataFrame:
+    """Distinct transaction ids per tenant and day.
 
-    The sketch pass shuffles only one small sketch per group and map task.  Groups the sketch
-    puts at or below ``EXACT_DISTINCT_BELOW`` are recounted exactly; only their rows are
-    shuffled, so busy days never meet an exact distinct count.
+    Spark drops repeated ids before and after the shuffle and then counts, so a busy day spreads
+    over many tasks and the count is exact.
     """
-    keys = ["user_id", "transaction_date"]
-    est = sales.groupBy(*keys).agg(F.approx_count_distinct("id", rsd).alias("_est"))
-    small = est.filter(F.col("_est") <= EXACT_DISTINCT_BELOW).select(*keys)
-    exact = (
-        sales.join(small, keys, "left_semi").groupBy(*keys).agg(F.countDistinct("id").alias("_exact"))
-    )
-    out = est.join(exact, keys, "left")
-    return out.select(*keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("customers"))
+    return sales.groupBy("user_id", "transaction_date").agg(F.countDistinct("id").cast("double").alias("customers"))
 
 
 def age_distribution(users: DataFrame, sales: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 WITH s AS (
-    SELECT *, CASE WHEN coalesce(current_stock <= minimum_stock, false) THEN 'critical'
-                   WHEN coalesce(current_stock <= reorder_point, false) THEN 'low' ELSE 'normal' END AS status
+    SELECT *, CASE WHEN current_stock <= minimum_stock THEN 'critical'
+                   WHEN current_stock > minimum_stock AND current_stock <= reorder_point THEN 'low' END AS status
     FROM inventory
 ), top AS (
     SELECT *, row_number() OVER (PARTITION BY user_id, status ORDER BY current_stock, id) AS rn

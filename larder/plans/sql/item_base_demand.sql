@@ -10,5 +10,5 @@ SELECT i.meal_id,
        coalesce(c.n, 0)::BIGINT AS history_rows,
        CASE WHEN coalesce(c.n, 0) = 0 THEN 50.0
             WHEN c.r = 0 THEN 250.0
-            ELSE greatest(50.0, least(300.0, (c.r::DOUBLE / c.k::DOUBLE) * 5.0)) END::DOUBLE AS level
+            ELSE greatest(50.0, least(300.0, 5.0 * c.r::DOUBLE / c.k::DOUBLE)) END::DOUBLE AS level
 FROM ids i LEFT JOIN counts c USING (meal_id)

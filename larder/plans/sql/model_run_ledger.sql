@@ -2,9 +2,9 @@ WITH ev AS (
     SELECT entity_id AS run_id, user_id, action, created_at, id, details
     FROM audit_logs WHERE entity_type = 'model_run' AND entity_id IS NOT NULL
 ), s AS (
-    SELECT run_id, arg_min(user_id, (created_at, id)) AS user_id,
-           arg_min(json_extract_string(details, '$.model'), (created_at, id)) AS model_name,
-           arg_min(TRY_CAST(json_extract(details, '$.file_id') AS BIGINT), (created_at, id)) AS input_file_id,
+    SELECT run_id, arg_min_null(user_id, (created_at, id)) AS user_id,
+           arg_min_null(json_extract_string(details, '$.model'), (created_at, id)) AS model_name,
+           arg_min_null(TRY_CAST(json_extract(details, '$.file_id') AS BIGINT), (created_at, id)) AS input_file_id,
            min(created_at) AS started_at
     FROM ev WHERE action = 'forecast' GROUP BY run_id
 ), e AS (

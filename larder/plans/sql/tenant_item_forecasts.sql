@@ -10,7 +10,7 @@ WITH RECURSIVE params AS (
     FROM hist GROUP BY user_id, file_id, meal_id
 ), levels AS (
     SELECT user_id, file_id, meal_id,
-           CASE WHEN r = 0 THEN 250.0 ELSE greatest(50.0, least(300.0, (r::DOUBLE / k::DOUBLE) * 5.0)) END::DOUBLE AS level
+           CASE WHEN r = 0 THEN 250.0 ELSE greatest(50.0, least(300.0, 5.0 * r::DOUBLE / k::DOUBLE)) END::DOUBLE AS level
     FROM counts
 ), steps(user_id, file_id, meal_id, i, level, p) AS (
     SELECT user_id, file_id, meal_id, 0, level, NULL::BIGINT FROM levels

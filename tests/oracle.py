@@ -26,7 +26,8 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        if v == 0:
+        # Sines and cosines of whole periods differ by rounding: 6e-17 in one engine, 0 in the other.
+        if abs(v) < 1e-15:
             return 0.0
         return float(f"{v:.{digits}g}")
     if isinstance(v, pd.Timestamp):

@@ -1,26 +1,12 @@
-"""The approximate distinct count keeps to its error bounds against the exact count."""
+"""The daily customer count drops repeated transactions."""
 
 from pyspark.sql import functions as F
 
 from larder.operators import sales
-from larder.sources.tables import read_table
 
 
-def test_approx_daily_customers_bounds(spark, sf_mid):
-    table = read_table(spark, sf_mid, "sales_transactions")
-    approx = sales.approx_daily_customers(table)
-    exact = table.groupBy("user_id", "transaction_date").agg(F.countDistinct("id").alias("n"))
-    rows = approx.join(exact, ["user_id", "transaction_date"], "full_outer").collect()
-    assert all(r.customers is not None and r.n is not None for r in rows)
-    errors = [abs(r.customers - r.n) / r.n for r in rows]
-    assert all(r.customers == r.n for r in rows if r.n <= 100)
-    assert max(errors) <= 0.15
-    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
-
-
-def test_large_groups_use_the_sketch(spark):
-    ids = spark.range(0, 50000).select(F.col("id"), F.lit(1).cast("long").alias("user_id"),
-                                        F.to_date(F.lit("2024-01-01")).alias("transaction_date"))
+def test_repeated_transactions_count_once(spark):
+    ids = spark.range(0, 50000).select(
+        "id", F.lit(1).cast("long").alias("user_id"), F.to_date(F.lit("2024-01-01")).alias("transaction_date"))
     repeated = ids.unionByName(ids.filter(F.col("id") < 1000))
-    got = sales.approx_daily_customers(repeated).first().customers
-    assert abs(got - 50000) / 50000 <= 0.05
+    assert sales.approx_daily_customers(repeated).first().customers == 50000
