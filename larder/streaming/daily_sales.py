@@ -2,10 +2,11 @@
 
 The stream aggregates mergeable partial sums per tenant and day in Spark's state store, with a
 watermark on the sale date: a sale recorded up to ``late_days`` after its day still updates that
-day, and older days' state is dropped once no sale can reach them.  Each micro-batch upserts the
-days it changed into a summary table keyed by (tenant, day, batch); the current summary is the
-newest row per day, so a restarted query resumes from its checkpoint without losing or double
-counting sales.
+day, and older days' state is dropped once no sale can reach them.  A sale dated after it was
+recorded counts for its day but moves the watermark only to the time of recording.  Each
+micro-batch upserts the sums it changed into a table keyed by batch; the current summary takes the
+newest of each, so a restarted query resumes from its checkpoint without losing or double counting
+sales.
 """
 
 from __future__ import annotations
@@ -23,12 +24,12 @@ LATE_DAYS = 30
 def start_daily_sales_stream(spark, source_dir: str, schema, out_dir: str, checkpoint: str,
                              late_days: int = LATE_DAYS, files_per_batch: int = 1, available_now: bool = True):
     sales = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    day = F.col("transaction_date").cast("timestamp")
+    day = F.least(F.col("transaction_date").cast("timestamp"), F.date_trunc("day", "created_at"))
     staged = sales.withColumn("_day", day).withWatermark("_day", f"{late_days + 1} days")
     parts = staged.groupBy("user_id", "transaction_date", "_day").agg(*daily_sales_parts())
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = finish_daily_sales(batch).withColumn("batch", F.lit(batch_id))
+        changed = batch.withColumn("batch", F.lit(batch_id))
         spark_ = batch.sparkSession
         previous = spark_.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark_.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -43,10 +44,9 @@ def start_daily_sales_stream(spark, source_dir: str, schema, out_dir: str, check
 
 
 def current_summary(spark, out_dir: str) -> DataFrame:
-    """The summary as of the last completed batch: newest row per tenant and day."""
+    """The summary as of the last completed batch."""
     updates = spark.read.parquet(os.path.join(out_dir, "updates"))
-    cols = ["transaction_count", "items_sold", "total_revenue", "avg_transaction_value"]
-    latest = updates.groupBy("user_id", "transaction_date").agg(
-        F.max_by(F.struct(*cols), F.col("batch")).alias("_v")
-    )
-    return latest.select("user_id", "transaction_date", *[F.col(f"_v.{c}").alias(c) for c in cols])
+    sums = ["transaction_count", "items_sold", "revenue", "amount_count"]
+    newest = updates.groupBy("user_id", "transaction_date", "_day").agg(F.max_by(F.struct(*sums), "batch").alias("_sums"))
+    parts = newest.select("user_id", "transaction_date", "_sums.*").groupBy("user_id", "transaction_date")
+    return finish_daily_sales(parts.agg(*(F.sum(name).alias(name) for name in sums)))

@@ -26,33 +26,25 @@ FIRED_SCHEMA = (
 STATE_SCHEMA = "seq long, stock double, reorder double, deleted boolean"
 
 
+FIRED_COLUMNS = ["product_id", "user_id", "change_id", "seq", "current_stock", "reorder_point", "product_name"]
+
+
 def _apply_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        seq, stock, reorder, deleted = state.get
-    else:
-        seq, stock, reorder, deleted = None, None, None, False
-    frames = list(batches)
-    changes = pd.concat(frames).sort_values("change_id", kind="mergesort") if frames else pd.DataFrame()
-    fired = []
-    for row in changes.itertuples(index=False):
-        if seq is not None and row.seq <= seq:
-            continue
-        cur_stock = None if pd.isna(row.current_stock) else float(row.current_stock)
-        cur_reorder = None if pd.isna(row.reorder_point) else float(row.reorder_point)
-        if (row.op == "update" and not deleted and stock is not None and reorder is not None and stock > reorder
-                and cur_stock is not None and cur_reorder is not None and cur_stock <= cur_reorder):
-            fired.append((row.product_id, row.user_id, row.change_id, row.seq, cur_stock, cur_reorder, row.product_name))
-        seq = int(row.seq)
-        if row.op == "delete":
-            stock, reorder, deleted = None, None, True
-        else:
-            stock, reorder, deleted = cur_stock, cur_reorder, False
-    if seq is not None:
-        state.update((seq, stock, reorder, deleted))
-    cols = ["product_id", "user_id", "change_id", "seq", "current_stock", "reorder_point", "product_name"]
-    dtypes = ["int64", "int64", "int64", "int64", "float64", "float64", "object"]
-    out = pd.DataFrame(fired, columns=cols) if fired else pd.DataFrame({c: pd.Series(dtype=t) for c, t in zip(cols, dtypes)})
-    yield out.astype(dict(zip(cols, dtypes)))
+    changes = pd.concat(list(batches)).sort_values("change_id", kind="stable")
+    seq, stock, reorder, deleted = state.get if state.exists else (None, None, None, False)
+    # A change applies if its sequence is above all before it, those of earlier batches included.
+    highest = changes["seq"].cummax().shift(fill_value=changes["seq"].min() - 1)
+    applied = changes[(changes["seq"] > highest) & (seq is None or changes["seq"] > seq)]
+    if len(applied):
+        gone = applied["op"] == "delete"
+        levels = applied[["current_stock", "reorder_point"]].astype("float64").mask(gone)
+        before = levels.shift()
+        before.iloc[0] = (None, None) if deleted else (stock, reorder)
+        # Comparisons with a missing level are false.
+        crossed = (before["current_stock"] > before["reorder_point"]) & (levels["current_stock"] <= levels["reorder_point"])
+        last = [None if pd.isna(x) else float(x) for x in levels.iloc[-1]]
+        state.update((int(applied["seq"].iloc[-1]), *last, bool(gone.iloc[-1])))
+        yield applied.loc[crossed & (applied["op"] == "update"), FIRED_COLUMNS]
 
 
 def crossing_alerts_stream(changes: DataFrame) -> DataFrame:

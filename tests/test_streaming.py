@@ -58,6 +58,19 @@ def test_stream_equals_batch_rule_without_late_rows(spark, tmp_path):
     assert streamed == batch and streamed
 
 
+def test_one_product_with_very_many_changes(spark, tmp_path):
+    stock = "cast(100 - pmod(id * 7, 90) as double) as current_stock"
+    changes = spark.range(100_000).selectExpr(
+        "id as change_id", "1L as product_id", "7L as user_id", "id + 1 as seq", "if(id = 0, 'insert', 'update') as op",
+        "'count' as reason", stock, "50.0D as reorder_point", "20.0D as minimum_stock", "'Rice' as product_name", "timestamp_seconds(id) as changed_at")
+    landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+    changes.repartition(4).write.parquet(landing)
+    start_low_stock_stream(spark, landing, changes.schema, out, ckpt, files_per_batch=10).awaitTermination()
+    streamed, batch = (df.select("seq", "message") for df in (spark.read.parquet(out), inventory.low_stock_crossings(changes)))
+    assert streamed.count() == batch.count() > 5000
+    assert streamed.exceptAll(batch).isEmpty()
+
+
 SALES_SCHEMA = ("id long, user_id long, transaction_date date, menu_item_id long, quantity long, unit_price double, "
                 "total_amount double, customer_age_group string, customer_gender string, weather_condition string, "
                 "temperature double, created_at timestamp")
@@ -83,3 +96,14 @@ def test_daily_sales_stream_counts_late_rows_once_across_restart(spark, tmp_path
     assert got == want
     day0 = [r for r in got if r[1] == dt.date(2024, 3, 1)][0]
     assert day0[2:] == (3, 3, 15.5, 7.75)
+
+
+def test_a_future_date_does_not_shut_out_later_sales(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+    schema = spark.createDataFrame([], SALES_SCHEMA).schema
+    rows = [[_sale(1, 900, 0, 10.0)], [_sale(2, 1, 1, 5.0)], [_sale(3, 2, 2, 6.0), _sale(4, 900, 2, 1.0)]]
+    for part in rows:
+        _land(spark, part, SALES_SCHEMA, landing)
+        start_daily_sales_stream(spark, landing, schema, out, ckpt).awaitTermination()
+    got = {r.transaction_date: r.total_revenue for r in current_summary(spark, out).collect()}
+    assert got == {dt.date(2024, 3, 2): 5.0, dt.date(2024, 3, 3): 6.0, dt.date(2024, 3, 1) + dt.timedelta(days=900): 11.0}
