@@ -177,3 +177,10 @@ def feature_matrix(history: DataFrame, as_of) -> DataFrame:
     """file_id, center_id, meal_id, week and the 19-element feature array (NULLs kept as elements)."""
     full = feature_columns(history, as_of)
     return full.select("file_id", "center_id", "meal_id", "week", assemble(full).alias("features"))
+
+
+def demand_anomalies(history: DataFrame, factor: float = 8.0) -> DataFrame:
+    """History rows with their series' median demand and whether theirs is over ``factor`` times that."""
+    level = F.median("demand").over(Window.partitionBy(*SERIES_KEYS))
+    above = (F.col("series_level") > 0) & (F.col("demand") > factor * F.col("series_level"))
+    return history.withColumn("series_level", level).withColumn("is_anomaly", F.coalesce(above, F.lit(False)))

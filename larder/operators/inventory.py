@@ -278,3 +278,27 @@ def merge_inventory(inventory: DataFrame, changes: DataFrame, chunk: int = SEQ_C
         else:
             cols.append(F.when(~created, F.col(c)).alias(c))
     return out.select(*cols)
+
+
+def waste_records(changes: DataFrame, inventory: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
+    """One record per waste event of the change feed: date, product, quantity, unit and cost.
+
+    The quantity is the drop from the product's previous stock, NULL where that is unknown or did not
+    fall; the cost leaves out missing and negative prices.  Products without a unit count in kg.
+    """
+    feed = previous_in_product(chunked(distinct_changes(changes), chunk), F.col("current_stock"), "_before")
+    dropped = F.when(F.col("_before") > F.col("current_stock"), F.col("_before") - F.col("current_stock"))
+    prices = inventory.select(F.col("id").alias("product_id"), "unit", F.when(F.col("unit_price") >= 0, F.col("unit_price")).alias("_price"))
+    events = feed.filter(F.col("reason") == "waste").select("user_id", "product_id", "changed_at", dropped.alias("quantity"))
+    return events.join(prices, "product_id", "left").select(
+        "user_id", F.to_date("changed_at").alias("waste_date"), "product_id", "quantity",
+        F.coalesce("unit", F.lit("kg")).alias("unit"), (F.col("quantity") * F.col("_price")).alias("cost"),
+    )
+
+
+def waste_costs(records: DataFrame) -> DataFrame:
+    """Waste per tenant and day: events, kilograms and money."""
+    in_kg = F.lower(strip_whitespace(F.col("unit"))) == "kg"
+    return records.groupBy("user_id", "waste_date").agg(
+        F.count("*").alias("waste_events"), F.sum(F.when(in_kg, F.col("quantity"))).alias("waste_kg"), F.sum("cost").alias("cost_impact")
+    )

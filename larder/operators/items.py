@@ -242,3 +242,20 @@ def tenant_item_forecasts(files: DataFrame, history: DataFrame, as_of, horizon:
     levels = item_levels(rows, keys).select(*keys, "level")
     days = forecast_from_levels(levels, as_of, horizon, keys)
     return days, forecast_summary(days, horizon, keys)
+
+
+def forecast_by_file(history: DataFrame, horizons: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
+    """Forecast each meal of every tenant's files over the horizon that the tenant asked for.
+
+    ``horizons`` has ``user_id`` and ``days_ahead``; without a value the horizon is seven days.  Returns
+    the days and the refused tenants, whose horizon is below 1 or above ``MAX_HORIZON``.  Later days do
+    not change earlier ones, so all run over the longest horizon and are cut to their own.
+    """
+    keys = ["user_id", "file_id", "meal_id"]
+    levels = item_levels(history.filter(F.col("meal_id").isNotNull()), keys).select(*keys, "level")
+    ahead = horizons.select("user_id", F.coalesce("days_ahead", F.lit(7)).alias("days_ahead"))
+    allowed = F.col("days_ahead").between(1, MAX_HORIZON)
+    asked = levels.join(ahead, "user_id", "left").fillna(7, ["days_ahead"]).filter(allowed)
+    days = forecast_from_levels(asked, as_of, MAX_HORIZON, [*keys, "days_ahead"])
+    last_day = F.date_add(F.expr(_date_literal(as_of)), F.col("days_ahead").cast("int"))
+    return days.filter(F.col("date") <= last_day).drop("days_ahead"), ahead.filter(~allowed)

@@ -103,3 +103,25 @@ def open_alerts(alerts: DataFrame, k: int = 5) -> DataFrame:
         "user_id", F.col("rank").cast("int"), "id", "alert_type", "title", "priority",
         status_text.alias("status_text"), utc_date(F.col("created_at")).alias("created_date"),
     )
+
+
+def observed_demand(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Quantity sold per tenant and day, overall and per dish, with the active forecast it answers.
+
+    Of several forecasts the latest counts.  Groups whose quantities are all unknown have no row.
+    """
+    sold = sales.groupBy("user_id", F.col("transaction_date").alias("actual_date"), F.col("menu_item_id").alias("target_item_id"))
+    sold = sold.agg(F.sum("quantity").alias("actual_demand"))
+    overall = sold.groupBy("user_id", "actual_date").agg(F.sum("actual_demand").alias("actual_demand"))
+    overall = overall.withColumns({"target_type": F.lit("overall"), "target_item_id": F.lit(None).cast("long")})
+    dishes = sold.filter(F.col("target_item_id").isNotNull()).withColumn("target_type", F.lit("item"))
+    observed = overall.unionByName(dishes).filter(F.col("actual_demand").isNotNull()).alias("o")
+    answered = forecasts.filter(F.col("status") == "active").groupBy("user_id", "forecast_date", "target_type", "target_item_id")
+    answered = answered.agg(F.max_by("id", F.struct("created_at", "id")).alias("forecast_id")).alias("f")
+    same = (
+        "o.user_id = f.user_id AND o.actual_date = f.forecast_date AND o.target_type = f.target_type "
+        "AND o.target_item_id <=> f.target_item_id"
+    )
+    return observed.join(answered, F.expr(same), "left").select(
+        "o.user_id", "actual_date", "o.target_type", "o.target_item_id", F.col("actual_demand").cast("double"), "forecast_id"
+    )

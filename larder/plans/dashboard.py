@@ -14,6 +14,7 @@ from larder.operators import files as file_ops
 from larder.operators import forecasts as fc_ops
 from larder.operators import sales as sales_ops
 from larder.plans.defaults import last_date_of, last_value
+from larder.session import scratch_path
 from larder.sources.tables import read_table
 
 
@@ -131,3 +132,11 @@ def processable_files_job(spark: SparkSession, tables_dir: str, requested: DataF
 
 def folder_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_ops.folder_stats(_t(spark, tables_dir, "users"), _t(spark, tables_dir, "uploaded_files"))
+
+
+def record_actuals_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the demand observed in sales as a table, linked to the forecasts it answers."""
+    out = output_dir or scratch_path(spark, "observed-demand")
+    observed = sales_ops.observed_demand(_t(spark, tables_dir, "sales_transactions"), _t(spark, tables_dir, "forecasts"))
+    observed.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

@@ -52,3 +52,8 @@ def center_encoding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_matrix_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     h = _history(spark, tables_dir)
     return features.feature_matrix(h, _as_of(h, as_of))
+
+
+def demand_anomalies_job(spark: SparkSession, tables_dir: str, factor: float = 8.0) -> DataFrame:
+    """Flag demand far above the usual level of its series, before models train on it."""
+    return features.demand_anomalies(_history(spark, tables_dir), factor)

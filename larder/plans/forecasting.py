@@ -85,3 +85,15 @@ def tenant_item_forecasts_job(
     return stored.select(
         "user_id", "file_id", "meal_id", "date", "predicted_demand", "confidence_lower", "confidence_upper",
     )
+
+
+def item_forecast_by_tenant_file_job(spark: SparkSession, tables_dir: str, as_of=None, output_dir: str | None = None) -> DataFrame:
+    """Forecast every meal of every tenant's files, each tenant over the horizon it asked for.
+
+    Tenants refused for their horizon are written to ``refused`` below ``output_dir``.
+    """
+    history = read_table(spark, tables_dir, "demand_history")
+    days, refused = items.forecast_by_file(history, read_table(spark, tables_dir, "forecast_horizons"), _history_as_of(history, as_of))
+    out = output_dir or scratch_path(spark, "item-forecast-by-file")
+    refused.write.mode("overwrite").parquet(f"{out}/refused")
+    return days.select("user_id", "file_id", "meal_id", "date", "predicted_demand", "confidence_lower", "confidence_upper")

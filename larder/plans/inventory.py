@@ -66,3 +66,11 @@ def clean_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product name, supplier and notes with tags, script prefixes and outer white space removed."""
     inv_df = read_table(spark, tables_dir, "inventory")
     return inv_df.select("id", *[clean_text(F.col(c)).alias(c) for c in ("product_name", "supplier", "notes")])
+
+
+def waste_costs_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each tenant's food waste per day; the single events are written to ``output_dir``."""
+    out = output_dir or scratch_path(spark, "waste-records")
+    records = inv.waste_records(read_table(spark, tables_dir, "stock_changes"), read_table(spark, tables_dir, "inventory"))
+    records.write.mode("overwrite").parquet(out)
+    return inv.waste_costs(spark.read.parquet(out))
