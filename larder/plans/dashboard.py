@@ -69,7 +69,8 @@ def append_forecasts(stored_path: str, batch: DataFrame, now: dt.datetime | None
     stored = spark.read.parquet(stored_path)
     now = now or dt.datetime.now(dt.timezone.utc)
     rows = fc_ops.new_forecast_rows(stored, batch, now).select(*stored.columns)
-    rows.write.mode("append").partitionBy("user_id").parquet(stored_path)
+    # Ranges of tenants keep the number of files near that of the tasks and split large tenants.
+    rows.repartitionByRange("user_id", "id").write.mode("append").partitionBy("user_id").parquet(stored_path)
     return spark.read.parquet(stored_path)
 
 

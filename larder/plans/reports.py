@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from larder.operators import forecasts as fc_ops
 from larder.operators import items
 from larder.plans.defaults import last_value
-from larder.session import scratch_path
+from larder.session import scratch_path, stored
 from larder.sources.tables import read_table
 
 MEAL_METRICS = (
@@ -38,18 +38,19 @@ def _write_csv(df: DataFrame, key: str, path: str) -> None:
 def export_reports(history: DataFrame, meals: DataFrame, forecasts: DataFrame, actuals: DataFrame,
                    as_of, out_dir: str, horizon: int = 7, start=None, end=None, integer_mode: bool = False) -> DataFrame:
     """Write all report tables below ``out_dir`` and return the meal Metric/Value rows as stored."""
-    days = items.item_forecast(history, meals, as_of, horizon)
+    # Both details are computed once; the summaries read what is stored.
+    days = stored(items.item_forecast(history, meals, as_of, horizon), "meal-days")
     summary = items.forecast_summary(days, horizon)
     _write_csv(days, "meal_id", os.path.join(out_dir, "meal_detail"))
     _write_csv(metric_value(summary, "meal_id", MEAL_METRICS), "meal_id", os.path.join(out_dir, "meal_metrics"))
-    detail = fc_ops.report_detail(forecasts, actuals, start, end, integer_mode)
+    detail = stored(fc_ops.report_detail(forecasts, actuals, start, end, integer_mode), "tenant-days")
     _write_csv(detail, "user_id", os.path.join(out_dir, "tenant_detail"))
     _write_csv(metric_value(fc_ops.report_summary(detail), "user_id", TENANT_METRICS), "user_id",
                os.path.join(out_dir, "tenant_metrics"))
     spark = history.sparkSession
-    stored = spark.read.option("header", "true").schema("metric string, value string, meal_id long").csv(
+    written = spark.read.option("header", "true").schema("metric string, value string, meal_id long").csv(
         os.path.join(out_dir, "meal_metrics"))
-    return stored.select("meal_id", "metric", "value")
+    return written.select("meal_id", "metric", "value")
 
 
 def export_reports_job(spark: SparkSession, tables_dir: str, as_of=None, horizon: int = 7,
