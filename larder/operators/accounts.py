@@ -59,6 +59,30 @@ def validate_accounts(users: DataFrame) -> DataFrame:
     }).drop("_email", "_dup")
 
 
+SIGN_UP_DEFAULTS = {"role": "user", "theme_preference": "light", "email_verified": False, "is_active": True}
+DEFAULT_PLAN = "professional"
+TRIMMED_FIELDS = ("first_name", "last_name", "restaurant_name", "location")
+
+
+def new_accounts(users: DataFrame, forms: DataFrame, now) -> DataFrame:
+    """Sign-up forms as accounts with defaults, each with ``valid`` and its ``errors``.
+
+    ``forms`` has an ``id`` above all account ids, in the order in which the forms came.  An email
+    that is registered, or stands on an earlier form, refuses the form.
+    """
+    columns = [c for c in forms.columns if c in users.columns]
+    # Accounts are older than every form, and forms follow each other by their ids.
+    held = users.select(*columns, F.lit(0).alias("created_at"))
+    checked = validate_accounts(held.unionByName(forms.select(*columns, F.lit(1).alias("created_at"))))
+    defaults = {c: F.lit(v) for c, v in SIGN_UP_DEFAULTS.items()}
+    return checked.filter(F.col("created_at") == 1).withColumns(defaults | {
+        **{c: strip_whitespace(F.col(c)) for c in TRIMMED_FIELDS},
+        "email": F.col("email_clean"),
+        "plan": F.coalesce("plan", F.lit(DEFAULT_PLAN)),
+        "created_at": F.lit(now).cast("timestamp"),
+    })
+
+
 def patch_accounts(users: DataFrame, audit: DataFrame) -> DataFrame:
     """The account table after profile updates and logins from the activity log.
 

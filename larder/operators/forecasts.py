@@ -180,3 +180,22 @@ def new_forecast_rows(stored: DataFrame, batch: DataFrame, now: dt.datetime) ->
         else:
             cols[name] = F.coalesce(F.col(name), F.lit(value))
     return with_top.withColumns(cols)
+
+
+def retire_forecasts(forecasts: DataFrame, as_of) -> DataFrame:
+    """Forecasts with the status of active rows brought up to date.
+
+    Of the active rows that forecast the same thing with the same model, the newest stays; it expires
+    once its date is before ``as_of``.  The others are superseded.
+    """
+    active = F.col("status") == "active"
+    same = ("user_id", "model_name", "forecast_date", "target_type", "target_item_id")
+    newest = forecasts.filter(active).groupBy(*same).agg(F.max_by("id", F.struct("created_at", "id")).alias("id"))
+    marked = forecasts.join(newest.select("id", F.lit(True).alias("_newest")), "id", "left")
+    status = (
+        F.when(~F.coalesce(active, F.lit(False)), F.col("status"))
+        .when(F.col("_newest").isNull(), "superseded")
+        .when(F.col("forecast_date") < _date(as_of), "expired")
+        .otherwise("active")
+    )
+    return marked.withColumn("status", status).select(*forecasts.columns)

@@ -130,6 +130,18 @@ def validate_inventory(inventory: DataFrame) -> DataFrame:
     return inventory.withColumns({"reason": reason, "valid": reason.isNull()})
 
 
+def new_products(listed: DataFrame, last_id: int, now) -> DataFrame:
+    """Listed products with ids above ``last_id`` and defaults for what they lack."""
+    defaults = INSERT_DEFAULTS | NEW_PRODUCT_DEFAULTS | {"storage_location": "shelf"}
+    given = {c: F.coalesce(F.col(c), F.lit(v)) if c in listed.columns else F.lit(v) for c, v in defaults.items()}
+    return listed.withColumns(given | {
+        "id": F.lit(last_id + 1) + F.monotonically_increasing_id(),
+        "product_name": strip_whitespace(F.col("product_name")),
+        "created_at": F.lit(now).cast("timestamp"),
+        "last_updated": F.lit(now).cast("timestamp"),
+    })
+
+
 def distinct_changes(changes: DataFrame) -> DataFrame:
     """The change feed with re-delivered copies removed (copies share their change id)."""
     return changes.dropDuplicates(["change_id"])

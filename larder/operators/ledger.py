@@ -1,4 +1,4 @@
-"""Table state rebuilt from the activity log: file status, forecast-run ledger, cascading deletes."""
+"""Table state rebuilt from the activity log: file status and the forecast-run ledger."""
 
 from __future__ import annotations
 
@@ -82,70 +82,3 @@ def model_run_ledger(audit: DataFrame) -> DataFrame:
         F.when(end_action == RUN_FAILED, F.col("_end.error")).alias("error_message"),
         ((F.unix_micros(finished) - F.unix_micros(started)) / F.lit(1_000_000.0)).alias("duration_seconds"),
     )
-
-
-def delete_requests_from_log(audit: DataFrame) -> DataFrame:
-    """Delete actions of the activity log as requests: (kind, id, user_id)."""
-    kinds = F.when(F.col("entity_type") == "file", F.lit("file")).when(F.col("entity_type") == "inventory", F.lit("product"))
-    return audit.filter((F.col("action") == "delete") & F.col("entity_id").isNotNull()).select(
-        kinds.alias("kind"), F.col("entity_id").alias("id"), "user_id"
-    ).filter(F.col("kind").isNotNull())
-
-
-def cascade_delete(requests: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Delete requested files and products that belong to the requesting tenant, with their effects.
-
-    A file takes all its history rows with it and leaves its forecasts without an input file; a
-    product leaves its alerts without a related item.  References from forecasts and alerts are
-    cleared only within the owning tenant.  Returns the new tables, keyed like ``tables``.
-    """
-    files, history = tables["uploaded_files"], tables["demand_history"]
-    forecasts, inventory, alerts = tables["forecasts"], tables["inventory"], tables["alerts"]
-
-    def acting(kind: str, target: DataFrame) -> DataFrame:
-        req = requests.filter(F.col("kind") == kind).select(F.col("id").alias("_id"), F.col("user_id").alias("_uid")).distinct()
-        hit = target.select(F.col("id").alias("_id"), F.col("user_id").alias("_uid"))
-        return hit.join(req, ["_id", "_uid"], "left_semi")
-
-    gone_files = acting("file", files)
-    gone_products = acting("product", inventory)
-
-    def drop(df, id_col, user_col, gone):
-        return df.join(gone, (df[id_col] == gone["_id"]) & (df[user_col] == gone["_uid"]), "left_anti")
-
-    def clear(df, ref_col, gone):
-        g = gone.withColumn("_hit", F.lit(True))
-        j = df.join(g, (df[ref_col] == g["_id"]) & (df["user_id"] == g["_uid"]), "left")
-        cols = [F.when(F.col("_hit"), F.lit(None).cast(dict(df.dtypes)[c])).otherwise(F.col(c)).alias(c) if c == ref_col
-                else F.col(c) for c in df.columns]
-        return j.select(*cols)
-
-    new_forecasts = clear(forecasts, "input_file_id", gone_files)
-    new_alerts = clear(alerts, "related_item_id", gone_products)
-    out = {
-        "uploaded_files": drop(files, "id", "user_id", gone_files),
-        "demand_history": history.join(gone_files.select(F.col("_id").alias("file_id")), "file_id", "left_anti"),
-        "forecasts": new_forecasts,
-        "inventory": drop(inventory, "id", "user_id", gone_products),
-        "alerts": new_alerts,
-    }
-    return out
-
-
-REFERENCES = {"forecasts": "input_file_id", "alerts": "related_item_id"}
-
-
-def cascade_counts(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row: table name, rows before and after, and references cleared (NULLs gained)."""
-    ref = REFERENCES.get(name)
-
-    def stats(df):
-        nulls = F.count_if(F.col(ref).isNull()) if ref else F.lit(0)
-        return df.agg(F.count(F.lit(1)).alias("n"), nulls.alias("z")).first()
-
-    b, a = stats(before), stats(after)
-    spark = before.sparkSession
-    return spark.createDataFrame(
-        [(name, int(b["n"]), int(a["n"]), int(a["z"] - b["z"]))],
-        "table_name string, rows_before long, rows_after long, rows_set_null long",
-    )

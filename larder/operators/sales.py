@@ -125,3 +125,30 @@ def observed_demand(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
     return observed.join(answered, F.expr(same), "left").select(
         "o.user_id", "actual_date", "o.target_type", "o.target_item_id", F.col("actual_demand").cast("double"), "forecast_id"
     )
+
+
+def menu_performance(menu: DataFrame, sales: DataFrame) -> DataFrame:
+    """Menu rows with units sold, revenue, profit and margin from the tenant's sales of the dish.
+
+    ``avg_daily_sales`` (per day on which the tenant sold anything) and ``popularity_score`` (against
+    the tenant's best-selling dish) replace the stored figures.
+    """
+    sold = sales.groupBy("user_id", F.col("menu_item_id").alias("id")).agg(
+        F.sum("quantity").alias("_units"), F.sum(F.col("total_amount").cast(MONEY)).alias("_revenue")
+    )
+    days = sales.groupBy("user_id").agg(F.countDistinct("transaction_date").alias("_days"))
+    dishes = menu.join(sold, ["user_id", "id"], "left").withColumns(
+        {"units_sold": F.coalesce("_units", F.lit(0)).cast("long"), "_revenue": F.coalesce("_revenue", F.lit(0).cast(MONEY))}
+    )
+    best = dishes.groupBy("user_id").agg(F.max("units_sold").alias("_best"))
+    cost = F.col("units_sold").cast("decimal(15,0)") * F.col("cost_to_make").cast("decimal(20,8)")
+    share = F.try_divide(F.col("units_sold"), F.when(F.col("_best") > 0, F.col("_best")))
+    profit = (F.col("_revenue") - cost).cast("double")
+    figures = dishes.join(best, "user_id", "left").join(days, "user_id", "left").withColumns({
+        "revenue": F.col("_revenue").cast("double"),
+        "gross_profit": profit,
+        "profit_margin": F.try_divide(profit, F.col("_revenue").cast("double")),
+        "avg_daily_sales": F.coalesce(F.try_divide(F.col("units_sold"), F.col("_days")), F.lit(0.0)),
+        "popularity_score": F.coalesce(share, F.lit(0.0)),
+    })
+    return figures.select(*menu.columns, "units_sold", "revenue", "gross_profit", "profit_margin")

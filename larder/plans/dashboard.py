@@ -14,7 +14,7 @@ from larder.operators import files as file_ops
 from larder.operators import forecasts as fc_ops
 from larder.operators import sales as sales_ops
 from larder.plans.defaults import last_date_of, last_value
-from larder.session import scratch_path
+from larder.session import scratch_path, stored
 from larder.sources.tables import read_table
 
 
@@ -66,14 +66,22 @@ def append_forecasts(stored_path: str, batch: DataFrame, now: dt.datetime | None
     Existing files are never rewritten; the appended rows get new ids, defaults and ``created_at``.
     """
     spark = batch.sparkSession
-    stored = spark.read.parquet(stored_path)
+    table = spark.read.parquet(stored_path)
     now = now or dt.datetime.now(dt.timezone.utc)
-    rows = fc_ops.new_forecast_rows(stored, batch, now).select(*stored.columns)
+    rows = fc_ops.new_forecast_rows(table, batch, now).select(*table.columns)
     # Ranges of tenants keep the number of files near that of the tasks and split large tenants.
     rows.repartitionByRange("user_id", "id").write.mode("append").partitionBy("user_id").parquet(stored_path)
     return spark.read.parquet(stored_path)
 
 
+def retire_forecasts_job(spark: SparkSession, tables_dir: str, as_of=None, output_dir: str | None = None) -> DataFrame:
+    """Mark superseded and expired forecasts, write the new snapshot and return each row's status."""
+    forecasts = _t(spark, tables_dir, "forecasts")
+    out = output_dir or scratch_path(spark, "forecast-snapshot")
+    fc_ops.retire_forecasts(forecasts, _forecast_date(forecasts, as_of)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select("id", "user_id", "status")
+
+
 # Sales, menu and alerts ---------------------------------------------------------------------
 
 def daily_sales_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,6 +114,16 @@ def top_menu_items_job(spark: SparkSession, tables_dir: str, k: int = 4) -> Data
     return sales_ops.top_menu_items(_t(spark, tables_dir, "menu_items"), k)
 
 
+def menu_performance_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each dish's sales, profit and popularity; the menu table is written with the fresh figures."""
+    menu = _t(spark, tables_dir, "menu_items")
+    figures = stored(sales_ops.menu_performance(menu, _t(spark, tables_dir, "sales_transactions")), "menu-performance")
+    figures.select(*menu.columns).write.mode("overwrite").parquet(output_dir or scratch_path(spark, "menu-snapshot"))
+    return figures.select(
+        "id", "user_id", "units_sold", "revenue", "gross_profit", "profit_margin", "avg_daily_sales", "popularity_score"
+    )
+
+
 def open_alerts_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     return sales_ops.open_alerts(_t(spark, tables_dir, "alerts"), k)
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.text import clean_text
 from larder.operators import forecasts as forecast_ops
 from larder.operators import inventory as inv
+from larder.plans.activity import log_events
 from larder.plans.defaults import last_date_of
-from larder.session import scratch_path
+from larder.session import scratch_path, stored
 from larder.sources.tables import read_table
 
 
@@ -42,10 +46,10 @@ def validate_inventory_job(spark: SparkSession, tables_dir: str, output_dir: str
     checked = inv.validate_inventory(read_table(spark, tables_dir, "inventory"))
     out = output_dir or scratch_path(spark, "validated-inventory")
     checked.write.mode("overwrite").parquet(out)
-    stored = spark.read.parquet(out)
-    stored.filter("valid").drop("valid", "reason").write.mode("overwrite").parquet(f"{out}-clean")
-    stored.filter("NOT valid").drop("valid").write.mode("overwrite").parquet(f"{out}-rejected")
-    return stored.select("id", "user_id", "valid", "reason")
+    written = spark.read.parquet(out)
+    written.filter("valid").drop("valid", "reason").write.mode("overwrite").parquet(f"{out}-clean")
+    written.filter("NOT valid").drop("valid").write.mode("overwrite").parquet(f"{out}-rejected")
+    return written.select("id", "user_id", "valid", "reason")
 
 
 def low_stock_crossings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,3 +78,26 @@ def waste_costs_job(spark: SparkSession, tables_dir: str, output_dir: str | None
     records = inv.waste_records(read_table(spark, tables_dir, "stock_changes"), read_table(spark, tables_dir, "inventory"))
     records.write.mode("overwrite").parquet(out)
     return inv.waste_costs(spark.read.parquet(out))
+
+
+def add_products(listed: DataFrame, inventory_path: str, tables_dir: str, store_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Append a product list to the inventory stored at ``inventory_path``; returns the added rows.
+
+    Invalid products are written to ``store_dir/refused_products`` with the reason; each added one is
+    logged below ``store_dir``.  Stored products and their files stay as they are.
+    """
+    spark = listed.sparkSession
+    inventory = spark.read.parquet(inventory_path)
+    last_id = inventory.agg(F.max("id")).first()[0] or 0
+    checked = inv.validate_inventory(listed)
+    checked.filter("NOT valid").drop("valid").write.mode("append").parquet(os.path.join(store_dir, "refused_products"))
+    now = now or dt.datetime.now(dt.timezone.utc)
+    added = stored(inv.new_products(checked.filter("valid"), last_id, now), "listed-products")
+    absent = {c: F.lit(None).cast(t) for c, t in inventory.dtypes if c not in added.columns}
+    added = added.withColumns(absent).select(*inventory.columns)
+    added.write.mode("append").parquet(inventory_path)
+    log_events(spark, tables_dir, store_dir, added.select(
+        "user_id", F.lit("add").alias("action"), F.lit("inventory").alias("entity_type"), F.col("id").alias("entity_id"),
+        F.to_json(F.struct(F.col("id").alias("product_id"))).alias("details"),
+    ))
+    return added

@@ -16,10 +16,10 @@ SELECT 'demand_history', (SELECT count(*) FROM demand_history),
        (SELECT count(*) FROM demand_history h WHERE NOT EXISTS (SELECT 1 FROM gf WHERE gf.id = h.file_id)), 0
 UNION ALL
 SELECT 'forecasts', (SELECT count(*) FROM forecasts), (SELECT count(*) FROM forecasts),
-       (SELECT count(*) FROM forecasts x WHERE EXISTS (SELECT 1 FROM gf WHERE gf.id = x.input_file_id AND gf.user_id = x.user_id))
+       (SELECT count(*) FROM forecasts x WHERE EXISTS (SELECT 1 FROM gf WHERE gf.id = x.input_file_id))
 UNION ALL
 SELECT 'inventory', (SELECT count(*) FROM inventory),
        (SELECT count(*) FROM inventory i WHERE NOT EXISTS (SELECT 1 FROM gp WHERE gp.id = i.id AND gp.user_id = i.user_id)), 0
 UNION ALL
 SELECT 'alerts', (SELECT count(*) FROM alerts), (SELECT count(*) FROM alerts),
-       (SELECT count(*) FROM alerts a WHERE EXISTS (SELECT 1 FROM gp WHERE gp.id = a.related_item_id AND gp.user_id = a.user_id))
+       (SELECT count(*) FROM alerts a WHERE EXISTS (SELECT 1 FROM gp WHERE gp.id = a.related_item_id))

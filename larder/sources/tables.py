@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "users", "meals", "demand_history", "uploaded_files", "inventory", "stock_changes",
-    "menu_items", "sales_transactions", "forecasts", "actuals", "alerts", "audit_logs",
+    "menu_items", "sales_transactions", "forecasts", "actuals", "alerts", "audit_logs", "forecast_horizons",
 )
 
 

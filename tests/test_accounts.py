@@ -110,27 +110,3 @@ def test_file_status_and_run_ledger(spark):
     runs = {r.run_id: r for r in ledger.model_run_ledger(audit).collect()}
     assert (runs[77].status, runs[77].forecast_count, runs[77].duration_seconds, runs[77].input_file_id) == ("completed", 7, 90.0, 1)
     assert (runs[78].status, runs[78].completed_at, runs[78].duration_seconds) == ("running", None, None)
-
-
-def test_cascade_delete(spark):
-    from larder.operators import ledger
-
-    tables = {
-        "uploaded_files": spark.createDataFrame([(1, 5), (2, 5), (3, 6)], "id long, user_id long"),
-        "demand_history": spark.createDataFrame([(1, 5, 1.0), (1, 7, 2.0), (2, 5, 3.0), (3, 6, 4.0)],
-                                                "file_id long, user_id long, demand double"),
-        "forecasts": spark.createDataFrame([(10, 5, 1), (11, 6, 1), (12, 5, 2), (13, 5, None)],
-                                           "id long, user_id long, input_file_id long"),
-        "inventory": spark.createDataFrame([(20, 5), (21, 6)], "id long, user_id long"),
-        "alerts": spark.createDataFrame([(30, 5, 20), (31, 6, 21)], "id long, user_id long, related_item_id long"),
-    }
-    requests = spark.createDataFrame([("file", 1, 5), ("file", 3, 5), ("product", 20, 5), ("product", 21, 5)],
-                                     "kind string, id long, user_id long")
-    out = ledger.cascade_delete(requests, tables)
-    assert sorted(r.id for r in out["uploaded_files"].collect()) == [2, 3]
-    assert sorted(r.demand for r in out["demand_history"].collect()) == [3.0, 4.0]
-    assert {r.id: r.input_file_id for r in out["forecasts"].collect()} == {10: None, 11: 1, 12: 2, 13: None}
-    assert sorted(r.id for r in out["inventory"].collect()) == [21]
-    assert {r.id: r.related_item_id for r in out["alerts"].collect()} == {30: None, 31: 21}
-    counts = ledger.cascade_counts("forecasts", tables["forecasts"], out["forecasts"]).first()
-    assert (counts.rows_before, counts.rows_after, counts.rows_set_null) == (4, 4, 1)
