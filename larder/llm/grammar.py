@@ -40,15 +40,21 @@ def compress(ids: np.ndarray, first_free: int, end: int = 0, rounds: int = 4, le
         chosen = _chosen_pairs(symbols, end, least, most) if len(symbols) > 1 else np.empty(0)
         if not len(chosen):
             break
-        codes = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
+        # Few places hold both a first and a second symbol of the chosen pairs; only those are looked up.
+        begins, ends = np.zeros((2, int(symbols.max()) + 1), dtype=bool)
+        begins[chosen >> np.uint64(32)] = ends[chosen & np.uint64(0xFFFFFFFF)] = True
+        at = np.flatnonzero(begins[symbols[:-1]] & ends[symbols[1:]])
+        codes = (symbols[at].astype(np.uint64) << np.uint64(32)) | symbols[at + 1]
         index = np.minimum(np.searchsorted(chosen, codes), len(chosen) - 1)
-        at = np.flatnonzero(chosen[index] == codes)
+        found = chosen[index] == codes
+        at, index = at[found], index[found]
         # Matches overlap only in runs of one symbol: take every second one of a run.
         starts = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         run_start = np.repeat(at[starts], np.diff(np.append(starts, len(at))))
-        at = at[(at - run_start) % 2 == 0]
+        second = (at - run_start) % 2 == 0
+        at = at[second]
         symbols = symbols.copy()
-        symbols[at] = first_free + sum(map(len, rules)) + index[at]
+        symbols[at] = first_free + sum(map(len, rules)) + index[second]
         symbols = np.delete(symbols, at + 1)
         rules.append(np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
     return symbols, np.concatenate(rules)

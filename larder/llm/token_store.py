@@ -71,7 +71,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, id_col: str =
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 rows = batch.slice(start, TEXTS_AT_ONCE)
                 texts = [text or "" for text in rows.column(1).to_pylist()]
-                for doc_id, found in zip(rows.column(0).to_pylist(), tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
+                for doc_id, found in zip(rows.column(0).to_pylist(), tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
                     tokens = np.array([*found.ids, END], dtype=np.uint32)
                     if total and total + len(tokens) > BLOCK_TOKENS:
                         yield _block(number, ids, counts, np.concatenate(parts), first_free, schema)
