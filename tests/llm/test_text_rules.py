@@ -23,6 +23,12 @@ def test_licences_need_their_sentences_in_order(spark):
     assert {name for _, needed in RULES for name in needed} == set(SENTENCES)
 
 
+def test_every_licence_is_found_from_its_own_wording(spark):
+    texts = [(i, "\n\n".join(["Text before", *(SENTENCES[name] for name in needed), "Text after"])) for i, (_, needed) in enumerate(RULES)]
+    found = scan_licences(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.licences, r.sentences) for r in found} == {i: ([name], needed) for i, (name, needed) in enumerate(RULES)}
+
+
 def test_licences_of_odd_rows(spark):
     assert scan_licences(odd_documents(spark)).count() == 0
     assert scan_licences(no_documents(spark)).count() == 0
