@@ -74,26 +74,31 @@ CLUES = ("licen", "redistribut", "permission", "copyright notice", "the software
 
 
 def _normalised(text: Column) -> Column:
-    """Words in lower case with an empty line after each sentence."""
+    """Words in lower case, line by line, with an empty line after each sentence."""
     ended = F.regexp_replace(F.lower(text), SENTENCE_END, "\n\n")
     words = F.regexp_replace(ended, r"[^\p{L}\p{N}.\n]+|\.(?!\d)", " ")
-    lines = F.trim(F.regexp_replace(words, r" *\n *", "\n"))
-    return F.regexp_replace(lines, r"(?<!\n)\n(?!\n)", " ")
+    return F.trim(F.regexp_replace(words, r" *\n *", "\n"))
 
 
 def _sentence_ids(text: Column, sentences: dict[str, str]) -> Column:
     """Identifiers of the sentences of a text in order, '?' for unknown ones.
 
-    A known wording may itself hold marks that end a sentence; it is found as a whole.
+    A known wording may itself hold marks that end a sentence; it is found as a whole.  It may wrap over
+    several lines, and begins and ends with a line or sentence, so lines without an end mark around it do
+    not hide it.
     """
-    wordings = {name: _normalised(F.lit(wording)) for name, wording in sentences.items()}
+
+    def unwrapped(sentence: Column) -> Column:
+        return F.regexp_replace(sentence, r"(?<!\n)\n(?!\n)", " ")
+
+    wordings = {name: unwrapped(_normalised(F.lit(wording))) for name, wording in sentences.items()}
     known = F.create_map(*(part for name, wording in wordings.items() for part in (wording, F.lit(name))))
     # The longest comes first, as one wording may begin with another.
     longest = sorted(sentences, key=lambda name: -sum(map(str.isalnum, sentences[name])))
-    choices = F.concat_ws("|", *(F.replace(wordings[name], F.lit("."), F.lit("[.]")) for name in longest))
+    choices = F.concat_ws("|", *(F.replace(F.replace(wordings[name], F.lit("."), F.lit("[.]")), F.lit(" "), F.lit(r"[ \n]")) for name in longest))
     pattern = F.concat(F.lit("(?m)^(?:"), choices, F.lit(r"|.*\p{L}.*)$"))
     found = F.regexp_extract_all(_normalised(text), pattern, F.lit(0))
-    return F.transform(found, lambda sentence: F.coalesce(F.try_element_at(known, sentence), F.lit("?")))
+    return F.transform(found, lambda sentence: F.coalesce(F.try_element_at(known, unwrapped(sentence)), F.lit("?")))
 
 
 def scan_licences(

@@ -29,6 +29,19 @@ def test_every_licence_is_found_from_its_own_wording(spark):
     assert {r.doc_id: (r.licences, r.sentences) for r in found} == {i: ([name], needed) for i, (name, needed) in enumerate(RULES)}
 
 
+def test_licence_lines_stand_out_from_lines_without_an_end_mark(spark):
+    wrapped = SENTENCES["bsd-grant"].replace("with or without ", "with or without\n * ")
+    texts = [
+        "a table | row\nReleased under the MIT License.\nmore",
+        "words words\nLicensed under CC BY 4.0\nwords words",
+        f"/* Copyright A\n * {wrapped}\n * 1. {SENTENCES['bsd-source']}\n * 2. {SENTENCES['bsd-binary']}\n */",
+        "Licensed under the Apache License, Version 2.0\n(the \"License\");\n" + SENTENCES["apache-comply"],
+        "Not released under the MIT License.",
+    ]
+    found = scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.licences for r in found} == {0: ["MIT"], 1: ["CC-BY-4.0"], 2: ["BSD-2-Clause"], 3: ["Apache-2.0"]}
+
+
 def test_licences_of_odd_rows(spark):
     assert scan_licences(odd_documents(spark)).count() == 0
     assert scan_licences(no_documents(spark)).count() == 0
