@@ -70,7 +70,7 @@ RULES = [
 #: Sentences end at these marks before white space, and at empty lines.
 SENTENCE_END = r"(?<=[.;:!?])\s+|\n[ \t\r]*\n"
 #: Every known sentence has one of these in lower case.
-CLUES = ("licen", "redistribut", "permission", "copyright notice", "the software is provided")
+CLUES = ("licen", "redistribut", "permission", "copyright notice", "merchantability")
 
 
 def _normalised(text: Column) -> Column:

@@ -42,6 +42,12 @@ def test_licence_lines_stand_out_from_lines_without_an_end_mark(spark):
     assert {r.doc_id: r.licences for r in found} == {0: ["MIT"], 1: ["CC-BY-4.0"], 2: ["BSD-2-Clause"], 3: ["Apache-2.0"]}
 
 
+def test_known_sentences_may_wrap_anywhere(spark):
+    texts = [(i, SENTENCES[name].replace(" ", "\n")) for i, name in enumerate(SENTENCES)]
+    found = scan_licences(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.sentences for r in found} == {i: [name] for i, name in enumerate(SENTENCES)}
+
+
 def test_licences_of_odd_rows(spark):
     assert scan_licences(odd_documents(spark)).count() == 0
     assert scan_licences(no_documents(spark)).count() == 0
