@@ -34,12 +34,13 @@ def boilerplate_lines(docs: DataFrame, site: str, text: str, ratio: float, least
 
 
 def drop_boilerplate(
-    docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.05, least_pages: int = 5
+    docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.05, least_pages: int = 2
 ) -> DataFrame:
     """``docs`` with boilerplate lines cut from the text, and ``n_dropped``, how many were cut.
 
     A line goes if at least ``least_pages`` pages of the site and more than ``ratio`` of them carry
-    it, white space at its ends aside.  Blank lines stay.  Rows without a site form one site; a null
+    it, white space at its ends aside.  By default the ratio decides for every line that repeats at all,
+    however small the site.  Blank lines stay.  Rows without a site form one site; a null
     text stays null, and a text may end up empty.  Repeated rows each keep a row.  If ``docs`` has a
     column ``n_dropped`` already, the new one gets an underscore.
     """

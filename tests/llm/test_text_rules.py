@@ -63,6 +63,12 @@ def test_lines_are_boilerplate_per_site(spark):
     assert got[205] == ("A copied page\nwith two lines", 0)
 
 
+def test_small_sites_lose_their_repeated_lines(spark):
+    rows = [(i, "small", f"Menu\nOwn line {i}") for i in range(2)] + [(9, "single", "Menu\nOwn line")]
+    got = drop_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {0: "Own line 0", 1: "Own line 1", 9: "Menu\nOwn line"}
+
+
 def test_lines_of_odd_rows(spark):
     docs = odd_documents(spark).withColumnRenamed("words", "n_dropped")
     got = drop_boilerplate(docs, ratio=0.1, least_pages=1)
