@@ -40,7 +40,12 @@ def drop_boilerplate(
 
     A line goes if at least ``least_pages`` pages of the site and more than ``ratio`` of them carry
     it, white space at its ends aside.  By default the ratio decides for every line that repeats at all,
-    however small the site.  Blank lines stay.  Rows without a site form one site; a null
+    however small the site.
+
+    Pages of a site with exactly the same text count as one page, for the line and for the site.
+    Otherwise a page with many copies would make all its own lines boilerplate and end up empty.
+
+    Blank lines stay.  Rows without a site form one site; a null
     text stays null, and a text may end up empty.  Repeated rows each keep a row.  If ``docs`` has a
     column ``n_dropped`` already, the new one gets an underscore.
     """
