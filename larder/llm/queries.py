@@ -85,9 +85,19 @@ def with_packing_columns(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "source", F.size("words").alias("length"), F.xxhash64("words").alias("duplicates"))
 
 
+def with_near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """Like ``with_packing_columns``, but near duplicates form one group as well."""
+    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), "")
+    # Joined words have the same fingerprint wherever the words are equal.
+    docs = docs.select("doc_id", "source", F.size(words).alias("length"), F.array_join(words, " ").alias("text"))
+    groups = near_duplicates(docs).groupBy("row_key").agg(F.min("root").alias("duplicates"))
+    keyed = docs.select("doc_id", "source", "length", F.xxhash64("doc_id", "text").alias("row_key"))
+    return keyed.join(groups, "row_key").drop("row_key")
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Place of every document in training sequences of ``SEQUENCE_WORDS`` words."""
-    return pack_documents(with_packing_columns(read_table(spark, tables_dir, "documents")), SEQUENCE_WORDS)
+    """Place of every document in training sequences of ``SEQUENCE_WORDS`` words, near duplicates apart."""
+    return pack_documents(with_near_duplicate_groups(read_table(spark, tables_dir, "documents")), SEQUENCE_WORDS)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 import random
 
 from larder.llm.packing import pack, pack_documents
+from larder.llm.queries import packed_sequences
+from tests.llm.rows import prose
 
 
 def test_tightest_compatible_sequence_is_chosen():
@@ -33,3 +35,12 @@ def test_odd_rows(spark):
     assert sorted(r.length for r in found) == [0, 0, 5, 5, 5]
     assert len({r.sequence for r in found if r.length}) == 3
     assert pack_documents(docs.where("false"), 10).count() == 0
+
+
+def test_near_duplicates_of_different_sources_stay_apart(spark, tmp_path):
+    text = prose(3, 450)
+    rows = [(1, "a", text + " one"), (2, "b", text + " two"), (3, "c", text.upper() + "\none"), (3, "c", text.upper() + "\none")]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = packed_sequences(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in found) == [1, 2, 3, 3]
+    assert len({r.sequence for r in found}) == 4
