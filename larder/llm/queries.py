@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.chat import render_perspectives
 from larder.llm.columns import held_out
 from larder.llm.contamination import contamination
+from larder.llm.jaccard_join import similar_documents
 from larder.llm.language import detect_language, train_language
 from larder.llm.licenses import scan_licences
 from larder.llm.line_frequency import drop_boilerplate
+from larder.llm.merkle import fold_proof, leaf_digest, merkle_manifest
 from larder.llm.neighbours import nearest_neighbours
 from larder.llm.packing import pack_documents
 from larder.llm.quality import QualityModel, quality_score, train_quality
 from larder.llm.simhash import near_duplicates
 from larder.llm.token_store import read_tokens, write_tokens
+from larder.llm.whitening import fit_whitening, whitened
 from larder.session import scratch_path
 from larder.sources.tables import read_table
 
@@ -122,3 +125,50 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in a Merkle tree, and whether its proof uncovers lost line breaks.
+
+    The check treats documents with an even crc32 of their id as if their line breaks had gone."""
+    docs = read_table(spark, tables_dir, "documents")
+
+    def digest(text: Column) -> Column:
+        return leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    stripped = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0) & F.col("text").contains("\n")
+    found = F.when(stripped, digest(F.translate("text", "\n", ""))).otherwise(F.col("leaf"))
+    leaves = docs.withColumn("leaf", digest(F.col("text"))).select("doc_id", "source", "leaf", found.alias("found_leaf"))
+    manifest = merkle_manifest(leaves, "leaf", "source", "doc_id")
+    siblings = F.array_join(F.transform("proof", lambda run: F.concat(run.left, run.right)), "")
+    checked = manifest.withColumn("folded_root", fold_proof(F.col("found_leaf"), F.col("proof")))
+    return checked.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that share at least nine tenths of their three-word shingles, as groups."""
+    return similar_documents(read_table(spark, tables_dir, "documents"), percent=90, shingle=3)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's values on the first four whitened components."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    model = fit_whitening(vectors)
+    if model is None:
+        schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], schema)
+    found = vectors.select("vec_id", whitened(F.col("embedding"), model).alias("found")).where("found IS NOT NULL")
+    found = found.select("vec_id", "found.deviation", F.posexplode("found.whitened").alias("place", "whitened"))
+    explained = F.array(*(F.lit(float(share)) for share in model.explained))
+    return found.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.element_at(explained, F.col("place") + 1).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
