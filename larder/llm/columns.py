@@ -24,6 +24,16 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def row_digest(*values: Column) -> Column:
+    """SHA-256 (hexadecimal) of values, each as its UTF-8 length, a colon and itself; ``-`` for null."""
+
+    def framed(value: Column) -> Column:
+        text = value.cast("string")
+        return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
+    return F.sha2(F.concat(*map(framed, values)).cast("binary"), 256)
+
+
 def sample_per_label(labels: DataFrame, docs: DataFrame, id_col: str, text_col: str, per_label: int) -> DataFrame:
     """Texts of at most ``per_label`` documents of each label: ``label`` and ``text``.
 

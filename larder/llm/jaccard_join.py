@@ -1,8 +1,9 @@
 """Groups of documents that share most of their word shingles, by a prefix-tree join.
 
 Every document is the set of its shingles' hashes.  Two sets can only be similar if they share one of
-their rarest members, so sets without such a partner are set aside early.  The others form candidate
-groups; tasks store each group's sets in a prefix tree and search it for every set (see ``set_trie``).
+their rarest members, so sets without such a partner are set aside early; only a part of each set is
+stored for that.  The others form candidate groups, and their whole sets are made again from the texts.
+Tasks store the sets that share a rare member in a prefix tree and search it for each (see ``set_trie``).
 
 A candidate group of any size is handled in bounded pieces.  Some of its sets, the seeds, go to
 every piece of the group.  Copies of one text then hang together at once, and only the sets outside
@@ -21,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from larder.llm.columns import row_digest
 from larder.llm.components import connected_components
-from larder.llm.set_trie import SetTrie
+from larder.llm.set_trie import Groups, SetTrie
 from larder.session import ship_library, stored
 
 SEED = 42
@@ -42,64 +44,94 @@ def shingle_set(text: str | None, shingle: int = 3) -> np.ndarray:
     return np.unique(np.fromiter((xxhash.xxh64_intdigest(gram, SEED) for gram in grams), dtype=np.uint64).view(np.int64))
 
 
-def shingle_sets(text: Column, shingle: int = 3) -> Column:
-    """Struct of a text's shingle set, ``members``, and ``digest``, equal for equal sets."""
+def _marks(text: Column, percent: int, shingle: int) -> Column:
+    """Size of a text's shingle set, a digest of it, and the part of it that may hold rare members."""
 
-    @pandas_udf("members array<long>, digest binary")
-    def sets(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            members = [shingle_set(text, shingle) for text in part]
-            yield pd.DataFrame({"members": members, "digest": [xxhash.xxh3_128_digest(m.tobytes()) for m in members]})
+    @pandas_udf("size int, digest binary, looked_at int, part array<long>")
+    def marks(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in parts:
+            sets = [shingle_set(text, shingle) for text in texts]
+            ends = [max(int(np.searchsorted(s, COUNTED_BELOW)), _spare(len(s), percent) + 1) for s in sets]
+            yield pd.DataFrame({
+                "size": [len(s) for s in sets],
+                "digest": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
+                "looked_at": [min(len(s), end) for s, end in zip(sets, ends, strict=True)],
+                "part": [s[:end] for s, end in zip(sets, ends, strict=True)],
+            })
 
-    return sets(text)
+    return marks(text)
 
 
-def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """Sets that share a rare member, directly or through others: ``row`` and the group's ``root``.
+def _members(text: Column, shingle: int) -> Column:
+    """The shingle set of a text."""
 
-    At most ``spare`` members of a set are missing in a similar one, so the first ``spare + 1`` members
-    in any order common to all sets hold a shared one.  The order here: counted hashes from the rarest,
-    then the rest by value.
+    @pandas_udf("array<long>")
+    def members(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in parts:
+            yield pd.Series([shingle_set(text, shingle) for text in texts], dtype=object)
+
+    return members(text)
+
+
+def _spare(size: int, percent: int) -> int:
+    """How many members of a set can be missing in a similar one, at most."""
+    return size * (100 - percent) // 100
+
+
+def _candidate_groups(sets: DataFrame, lengths: DataFrame, percent: int) -> DataFrame:
+    """Sets that share a rare member, directly or through others: ``row``, its ``rare`` members, the most
+    frequent first, and the group's ``root``.
+
+    In any order common to all sets, the first members of a set, one more than can be missing in a
+    similar one, hold a shared one.  The order here: counted hashes from the rarest, then the rest by value.
     """
-    spare = F.floor(F.col("size") * (100 - percent) / 100).cast("int")
-    counted = F.size(F.filter("members", lambda m: m < COUNTED_BELOW))
-    looked_at = sets.select("row", spare.alias("spare"), F.slice("members", 1, F.greatest(counted, spare + 1)).alias("members"))
-    looked_at = looked_at.select("row", "spare", F.size("members").alias("all"), F.explode("members").alias("member"))
-    repeated = looked_at.groupBy("member").agg(F.count("*").alias("sets")).where("sets > 1")
+    parts = sets.select("row", F.explode("part").alias("member"))
+    repeated = parts.groupBy("member").agg(F.count("*").alias("sets")).where("sets > 1")
+    shared = parts.join(repeated, "member").groupBy("row").agg(F.sort_array(F.collect_list(F.struct("sets", "member"))).alias("shared"))
     # Members of one set only come first and share nothing, so they are just counted.
-    shared = looked_at.join(repeated, "member").groupBy("row", "spare", "all").agg(
-        F.sort_array(F.collect_list(F.struct("sets", "member"))).alias("shared")
-    )
-    kept = F.col("spare") + 1 - (F.col("all") - F.size("shared"))
-    keys = shared.where(kept > 0).select("row", F.explode(F.slice("shared", 1, kept)).alias("key"))
-    keys = stored(keys.select("row", "key.member"), "rare-members")
+    spare = F.floor(F.col("size") * (100 - percent) / 100)
+    kept = (spare + 1 - (F.col("looked_at") - F.size("shared"))).cast("int")
+    shared = shared.join(lengths, "row")
+    rare = F.reverse(F.slice("shared", 1, kept)).getField("member").alias("rare")
+    found = stored(shared.where(kept > 0).select("row", rare), "rare-members")
+    keys = found.select("row", F.explode("rare").alias("member"))
     lowest = keys.groupBy("member").agg(F.min("row").alias("low"))
     others = connected_components(keys.join(lowest, "member").where("row > low").select("row", "low").distinct())
-    return others.select(F.explode(F.array("node", "root")).alias("row"), "root").distinct()
+    return others.select(F.explode(F.array("node", "root")).alias("row"), "root").distinct().join(found, "row")
 
 
 def _link_pieces(pieces: DataFrame, percent: int) -> DataFrame:
     """Links within each ``piece``: every set to the smallest row that it hangs together with.
 
-    Rows have ``piece``, ``root``, ``row``, ``members`` and ``seed``; only seeds of the same root are searched."""
+    Rows have ``piece``, ``root``, ``row``, ``rare``, ``members`` and ``seed``; only seeds of the same root are searched."""
+
+    def arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
+        lists = column.combine_chunks()
+        ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
+        return np.split(lists.flatten().to_numpy(zero_copy_only=False), ends[:-1])
 
     def link(table: pa.Table) -> pa.Table:
-        members, starts = table["members"].combine_chunks(), None
-        values = members.flatten().to_numpy(zero_copy_only=False)
-        starts = np.concatenate([[0], np.cumsum(members.value_lengths().to_numpy(zero_copy_only=False))])
-        rows, roots = table["row"].to_numpy(), table["root"].to_numpy()
-        seeds = table["seed"].to_numpy()
+        members, rare = arrays(table["members"]), arrays(table["rare"])
+        rows, roots, seeds = (table[c].to_numpy() for c in ("row", "root", "seed"))
         # By group, seeds first.
         order = np.lexsort((rows, ~seeds, roots))
-        found: list[tuple[int, int]] = []
+        found: list[tuple[np.ndarray, np.ndarray]] = []
         for group in np.split(order, np.flatnonzero(np.diff(roots[order])) + 1):
-            trie = SetTrie(percent)
+            # The group's members as numbers from 0 up, in the same order.
+            universe = np.unique(np.concatenate([members[i] for i in group]))
+            groups, tries = Groups(len(universe)), {}
             for i in group:
-                numbers, number = values[starts[i] : starts[i + 1]], trie.new()
-                trie.link(numbers, number)
+                number, keys, numbers = groups.new(), rare[i].tolist(), np.searchsorted(universe, members[i])
+                compared: set[int] = set()
+                for key in keys:
+                    if key in tries:
+                        tries[key].link(numbers, number, compared)
+                    elif seeds[i]:
+                        tries[key] = SetTrie(percent, groups)
                 if seeds[i]:
-                    trie.add(numbers, number)
-            leaders = np.array([trie.leader(n) for n in range(len(group))])
+                    for key in keys:
+                        tries[key].add(numbers, number)
+            leaders = np.array([groups.leader(n) for n in range(len(group))])
             found.append((rows[group], rows[group][leaders]))
         one, two = (np.concatenate(part) for part in zip(*found, strict=True))
         linked = one != two
@@ -125,7 +157,7 @@ def _link_large_groups(sets: DataFrame, percent: int) -> DataFrame:
         seeds = stored(seeds, "seeds")
         pieces = state.groupBy("root").agg(F.ceil(F.sum("size") / PIECE_MEMBERS).alias("pieces"))
         dealt = sets.join(seeds, "row", "left").join(pieces, "root").select(
-            "root", "row", "members", F.coalesce("seed", F.lit(False)).alias("seed"),
+            "root", "row", "rare", "members", F.coalesce("seed", F.lit(False)).alias("seed"),
             F.explode(
                 F.when(F.col("seed"), F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1))
                 .otherwise(F.array(F.pmod(F.xxhash64("row"), "pieces")))
@@ -155,20 +187,24 @@ def similar_documents(
     other columns are not read.  Equal 64-bit hashes count as equal shingles.
     """
     ship_library(docs.sparkSession)
-    found = docs.select(F.col(id_col).alias("id"), shingle_sets(F.col(text_col), shingle).alias("set"))
-    sets = found.select(F.monotonically_increasing_id().alias("row"), "id", F.size("set.members").alias("size"), "set.*")
-    sets = stored(sets, "shingle-sets")
+    key = row_digest(F.col(id_col), F.col(text_col)).alias("key")
+    found = docs.select(F.col(id_col).alias("id"), key, _marks(F.col(text_col), percent, shingle).alias("set"))
+    sets = stored(found.select(F.monotonically_increasing_id().alias("row"), "id", "key", "set.*"), "shingle-sets")
     # Equal sets are searched once.
     equal = sets.where("size > 0").groupBy("digest").agg(F.min("row").alias("row"), F.min("id").alias("first_id"))
     equal = stored(equal, "distinct-sets")
-    distinct = sets.select("row", "size", "members").join(equal.select("row"), "row", "left_semi")
-    groups = stored(_candidate_groups(distinct, percent), "candidate-groups")
-    candidates = stored(distinct.join(groups, "row"), "candidates")
+    distinct = sets.select("row", "part").join(equal.select("row"), "row", "left_semi")
+    groups = _candidate_groups(distinct, sets.select("row", "size", "looked_at"), percent)
+    groups = stored(groups, "candidate-groups")
+    wanted = stored(sets.select("row", "key", "size").join(groups, "row"), "wanted-sets")
+    texts = docs.select(key, F.col(text_col).alias("text")).join(wanted, "key")
+    texts = texts.groupBy("row", "root", "size").agg(F.first("text").alias("text"), F.first("rare").alias("rare"))
+    candidates = stored(texts.select("row", "root", "size", "rare", _members(F.col("text"), shingle).alias("members")), "candidates")
     sizes = stored(candidates.groupBy("root").agg(F.sum("size").alias("held")), "group-sizes")
     small = sizes.where(F.col("held") <= PIECE_MEMBERS)
     pieces = 1 + (small.agg(F.sum("held")).first()[0] or 0) // PIECE_MEMBERS
     dealt = candidates.join(small, "root").select(
-        "root", "row", "members", F.lit(True).alias("seed"), F.pmod(F.xxhash64("root"), F.lit(pieces)).alias("piece")
+        "root", "row", "rare", "members", F.lit(True).alias("seed"), F.pmod(F.xxhash64("root"), F.lit(pieces)).alias("piece")
     )
     links = _link_pieces(dealt, percent)
     large = sizes.where(F.col("held") > PIECE_MEMBERS)

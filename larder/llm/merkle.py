@@ -28,16 +28,6 @@ TASK_NODES = 1 << 14
 PROOF = "proof array<struct<left string, right string>>"
 
 
-def leaf_digest(*values: Column) -> Column:
-    """SHA-256 (hexadecimal) of values, each as its UTF-8 length, a colon and itself; ``-`` for null."""
-
-    def framed(value: Column) -> Column:
-        text = value.cast("string")
-        return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
-
-    return F.sha2(F.concat(*map(framed, values)).cast("binary"), 256)
-
-
 def fold_proof(leaf: Column, proof: Column) -> Column:
     """The root that follows from a leaf and its siblings; it equals the real root if the leaf is intact."""
     return F.aggregate(proof, leaf, lambda node, run: F.sha2(F.concat(run.left, node, run.right).cast("binary"), 256))

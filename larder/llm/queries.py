@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.chat import render_perspectives
-from larder.llm.columns import held_out
+from larder.llm.columns import held_out, row_digest
 from larder.llm.contamination import contamination
 from larder.llm.jaccard_join import similar_documents
 from larder.llm.language import detect_language, train_language
 from larder.llm.licenses import scan_licences
 from larder.llm.line_frequency import drop_boilerplate
-from larder.llm.merkle import fold_proof, leaf_digest, merkle_manifest
+from larder.llm.merkle import fold_proof, merkle_manifest
 from larder.llm.neighbours import nearest_neighbours
 from larder.llm.packing import pack_documents
 from larder.llm.quality import QualityModel, quality_score, train_quality
@@ -134,7 +134,7 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
 
     def digest(text: Column) -> Column:
-        return leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
 
     stripped = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0) & F.col("text").contains("\n")
     found = F.when(stripped, digest(F.translate("text", "\n", ""))).otherwise(F.col("leaf"))

@@ -5,15 +5,48 @@ from __future__ import annotations
 import numpy as np
 
 
+class Groups:
+    """Numbered sets of numbers from 0 up to ``universe``, and which of them hang together."""
+
+    def __init__(self, universe: int):
+        self.leaders: list[int] = []
+        self.held = np.zeros(universe, dtype=bool)  # numbers of the set that is being searched for
+
+    def new(self) -> int:
+        """Number of another set that stands alone so far."""
+        self.leaders.append(len(self.leaders))
+        return len(self.leaders) - 1
+
+    def leader(self, number: int) -> int:
+        leaders = self.leaders
+        while leaders[number] != number:
+            leaders[number] = number = leaders[leaders[number]]
+        return number
+
+    def join(self, one: int, two: int) -> None:
+        one, two = self.leader(one), self.leader(two)
+        self.leaders[max(one, two)] = min(one, two)
+
+
 class _Node:
     """One or more numbers on the way down, and what lies below them."""
 
-    __slots__ = ("label", "children", "ends", "shortest", "longest", "one")
+    __slots__ = ("label", "children", "ends", "shortest", "longest", "one", "leaves")
 
     def __init__(self, label: np.ndarray, ends: int, size: int):
         self.label, self.children, self.ends = label, {}, ends
         self.shortest = self.longest = size  # sizes of the sets below
-        self.one = ends  # a set that all sets below are linked with, or -1 if they may not be
+        self.one = ends  # a set that all sets below hang together with, or -1 if they may not
+        self.leaves = None
+
+    def leaf_table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
+        """Labels of all children without children in one array, where each starts, its length and its set."""
+        if self.leaves is None:
+            leaves = [child for child in self.children.values() if not child.children]
+            lengths = np.array([len(leaf.label) for leaf in leaves], dtype=np.int64)
+            labels = np.concatenate([leaf.label for leaf in leaves]) if leaves else lengths
+            self.leaves = labels, np.cumsum(lengths) - lengths, lengths, np.array([leaf.ends for leaf in leaves], dtype=np.int64)
+        return self.leaves
 
 
 class SetTrie:
@@ -22,28 +55,26 @@ class SetTrie:
     Two sets are similar if ``100 * common >= percent * union``.  Only the groups that links form
     matter, so a subtree whose sets already belong to the searching set's group is skipped: copies
     of one text cost no more than a walk along their own path.
+
+    Several trees can share ``groups`` and sets.  Where another tree has been searched for almost all
+    sets of this one, the few others are compared one by one.
     """
 
-    def __init__(self, percent: int):
-        self.percent = percent
+    def __init__(self, percent: int, groups: Groups):
+        self.percent, self.groups, self.leader = percent, groups, groups.leader
         self.root = _Node(np.empty(0, dtype=np.int64), -1, 0)
         self.root.shortest = 1 << 62
-        self.leaders: list[int] = []
-
-    def new(self) -> int:
-        """Number of another set that stands alone so far."""
-        self.leaders.append(len(self.leaders))
-        return len(self.leaders) - 1
+        self.sets: dict[int, np.ndarray] = {}
+        self.waiting: list[int] = []  # added, but not needed in the tree yet
 
-    def leader(self, number: int) -> int:
-        leaders = self.leaders
-        while leaders[number] != number:
-            leaders[number] = number = leaders[leaders[number]]
-        return number
-
-    def _union(self, one: int, two: int) -> None:
-        one, two = self.leader(one), self.leader(two)
-        self.leaders[max(one, two)] = min(one, two)
+    def add(self, numbers: np.ndarray, number: int) -> None:
+        """Store a set of ascending numbers, so that later ones find it."""
+        if not self.sets:
+            self.root.one = number
+        elif self.root.one >= 0 and self.leader(self.root.one) != self.leader(number):
+            self.root.one = -1
+        self.sets[number] = numbers
+        self.waiting.append(number)
 
     def _possible(self, node: _Node, matched: int, depth: int, size: int, rest: int) -> bool:
         """Whether a set below the node can still share enough, given the lengths that remain."""
@@ -51,9 +82,29 @@ class SetTrie:
         common = matched + min(rest, other - depth)
         return (100 + self.percent) * common >= self.percent * (size + other)
 
-    def link(self, numbers: np.ndarray, number: int) -> None:
-        """Join the group of ``number``, which holds the ascending ``numbers``, with those of all similar sets."""
-        size = len(numbers)
+    def link(self, numbers: np.ndarray, number: int, compared: set[int]) -> None:
+        """Join the group of ``number``, which holds the ascending ``numbers``, with those of all similar sets.
+
+        Sets in ``compared`` need no second look; those looked at here are added to it."""
+        if self.root.one >= 0 and self.leader(self.root.one) == self.leader(number):
+            return
+        others = self.sets.keys() - compared
+        compared |= others
+        self.groups.held[numbers] = True
+        if 8 * len(others) > len(self.sets):
+            for waiting in self.waiting:
+                self._insert(self.sets[waiting], waiting)
+            self.waiting.clear()
+            self._search(numbers, number)
+        else:
+            for other in others:
+                common = int(np.count_nonzero(self.groups.held[self.sets[other]]))
+                if (100 + self.percent) * common >= self.percent * (len(numbers) + len(self.sets[other])):
+                    self.groups.join(number, other)
+        self.groups.held[numbers] = False
+
+    def _search(self, numbers: np.ndarray, number: int) -> None:
+        size, held = len(numbers), self.groups.held
         # Node, numbers in common and passed so far, place reached in ``numbers``, own path already walked.
         stack = [(self.root, 0, 0, 0, False)]
         while stack:
@@ -61,37 +112,32 @@ class SetTrie:
             if node.one >= 0 and self.leader(node.one) == self.leader(number):
                 continue
             if not entered:
-                label = node.label
-                if len(label):
-                    places = np.searchsorted(numbers, label)
-                    matched += int(np.count_nonzero(numbers[np.minimum(places, size - 1)] == label))
-                    at = int(np.searchsorted(numbers, label[-1], side="right"))
-                    depth += len(label)
+                if len(node.label):
+                    matched += int(np.count_nonzero(held[node.label]))
+                    at = int(np.searchsorted(numbers, node.label[-1], side="right"))
+                    depth += len(node.label)
                 if not self._possible(node, matched, depth, size, size - at):
                     continue
                 if node.ends >= 0 and (100 + self.percent) * matched >= self.percent * (size + depth):
-                    self._union(number, node.ends)
+                    self.groups.join(number, node.ends)
             own = node.children.get(int(numbers[at])) if at < size else None
-            if own is not None and not entered:
+            if own is not None and own.children and not entered:
                 # The set's own path comes first: it may settle the whole subtree.
                 stack.append((node, matched, depth, at, True))
                 stack.append((own, matched, depth, at, False))
                 continue
-            self._settle(node)
-            stack.extend((child, matched, depth, at, False) for child in node.children.values() if child is not own)
-
-    def _settle(self, node: _Node) -> None:
-        """Note it if all sets below the node belong to one group by now."""
-        ones = [child.one for child in node.children.values()]
-        if node.ends >= 0:
-            ones.append(node.ends)
-        if ones and min(ones) >= 0 and len({self.leader(one) for one in ones}) == 1:
-            node.one = ones[0]
-
-    def add(self, numbers: np.ndarray, number: int) -> None:
-        """Store a set, so that later ones find it."""
+            labels, starts, lengths, ends = node.leaf_table()
+            if len(ends):
+                common = matched + np.add.reduceat(held[labels], starts, dtype=np.int64)
+                for end in ends[(100 + self.percent) * common >= self.percent * (size + depth + lengths)].tolist():
+                    self.groups.join(number, end)
+            if len(ends) < len(node.children):
+                stack.extend((c, matched, depth, at, False) for c in node.children.values() if c.children and c is not own)
+
+    def _insert(self, numbers: np.ndarray, number: int) -> None:
         size, at, node = len(numbers), 0, self.root
         while True:
+            node.leaves = None
             if node.one >= 0 and self.leader(node.one) != self.leader(number):
                 node.one = -1
             node.shortest, node.longest = min(node.shortest, size), max(node.longest, size)

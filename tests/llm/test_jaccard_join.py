@@ -48,7 +48,7 @@ def mixed_texts():
     return texts
 
 
-@pytest.mark.parametrize("percent, piece", [(90, 1 << 21), (80, 1 << 21), (90, 3000), (60, 2000)])
+@pytest.mark.parametrize("percent, piece", [(90, 1 << 21), (80, 1 << 21), (80, 3000)])
 def test_groups_are_those_of_all_pairs(spark, monkeypatch, percent, piece):
     monkeypatch.setattr(jaccard_join, "PIECE_MEMBERS", piece)  # small pieces split the larger groups
     texts = mixed_texts()

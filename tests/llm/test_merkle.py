@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.llm import merkle
-from larder.llm.merkle import fold_proof, leaf_digest, merkle_manifest
+from larder.llm.columns import row_digest
+from larder.llm.merkle import fold_proof, merkle_manifest
 from tests.llm.rows import no_documents, odd_documents
 
 
@@ -30,7 +31,7 @@ def test_trees_are_those_of_plain_lists(spark, monkeypatch, levels):
     monkeypatch.setattr(merkle, "TASK_NODES", 50)
     sizes = {None: 5, "a": 1, "b": 3, "c": 28, "d": 82, "z": 10, "é": 2}
     rows = [(n * 7 % 1000, group) for group, size in sizes.items() for n in range(size)]
-    leaves = spark.createDataFrame(rows, "id long, host string").withColumn("mark", leaf_digest(F.col("id"), F.col("host")))
+    leaves = spark.createDataFrame(rows, "id long, host string").withColumn("mark", row_digest(F.col("id"), F.col("host")))
     found = merkle_manifest(leaves.repartition(5), "mark", "host", "id", levels)
     found = found.withColumn("folded", fold_proof(F.col("mark"), F.col("proof")))
     found = {(r.host, r.id): r for r in found.collect()}
@@ -50,7 +51,7 @@ def test_trees_are_those_of_plain_lists(spark, monkeypatch, levels):
 
 def test_a_changed_leaf_does_not_fold_to_the_root_and_odd_rows_do(spark):
     docs = odd_documents(spark).withColumn("proof", F.lit("an own column"))
-    leaves = docs.withColumn("mark", leaf_digest(*(F.col(c) for c in docs.columns)))
+    leaves = docs.withColumn("mark", row_digest(*(F.col(c) for c in docs.columns)))
     found = merkle_manifest(leaves, "mark", "source", "doc_id")
     assert found.columns == [*(c for c in leaves.columns if c != "proof"), "subroot", "root", "proof"]
     checked = found.select(
