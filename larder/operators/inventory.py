@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.calendar import utc_date
 from larder.functions.labels import float_text
 from larder.functions.status import CRITICAL, LOW, status_rank, stock_status
 from larder.functions.text import strip_whitespace
@@ -303,7 +304,7 @@ def waste_records(changes: DataFrame, inventory: DataFrame, chunk: int = SEQ_CHU
     prices = inventory.select(F.col("id").alias("product_id"), "unit", F.when(F.col("unit_price") >= 0, F.col("unit_price")).alias("_price"))
     events = feed.filter(F.col("reason") == "waste").select("user_id", "product_id", "changed_at", dropped.alias("quantity"))
     return events.join(prices, "product_id", "left").select(
-        "user_id", F.to_date("changed_at").alias("waste_date"), "product_id", "quantity",
+        "user_id", utc_date(F.col("changed_at")).alias("waste_date"), "product_id", "quantity",
         F.coalesce("unit", F.lit("kg")).alias("unit"), (F.col("quantity") * F.col("_price")).alias("cost"),
     )
 

@@ -53,7 +53,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="larder-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
@@ -61,7 +60,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path below the shared checkpoint folder (not created)."""
-    root = re.sub(r"^file:/+", "/", checkpoint_root(spark)).rstrip("/")
+    root = checkpoint_root(spark).rstrip("/")
+    if _is_local(spark):
+        root = re.sub(r"^file:/+", "/", root)
     return f"{root}/{name}-{uuid.uuid4().hex}"
 
 
