@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from larder.operators import inventory, ledger
 
 T0 = dt.datetime(2025, 1, 1)
@@ -50,3 +52,17 @@ def test_a_run_belongs_to_its_first_start(spark):
         "id long, user_id long, action string, entity_type string, entity_id long, details string, created_at timestamp")
     run = ledger.model_run_ledger(audit).first()
     assert (run.user_id, run.model_name, run.input_file_id, run.forecast_count, run.duration_seconds) == (None, None, 4, 7, 2.0)
+
+
+def test_waste_belongs_to_its_day_in_utc(spark):
+    stock = spark.createDataFrame([(1, 7, "Rice", "kg", 5.0, 50.0, 4.0, 9.0, 90.0, T0, T0)], INVENTORY).withColumn("unit_price", F.lit(2.0))
+    late = dt.datetime(2025, 1, 2, 1, tzinfo=dt.timezone.utc)
+    feed = [(1, 1, 7, 1, "update", "Rice", 9.0, 1.0, 1.0, late, "count"), (2, 1, 7, 2, "update", "Rice", 6.0, 1.0, 1.0, late, "waste")]
+    changes = spark.createDataFrame(feed, f"{CHANGES}, reason string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        found = inventory.waste_costs(inventory.waste_records(changes, stock)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [tuple(r) for r in found] == [(7, dt.date(2025, 1, 2), 1, 3.0, 6.0)]
