@@ -38,9 +38,15 @@ def sample_per_label(labels: DataFrame, docs: DataFrame, id_col: str, text_col:
     """Texts of at most ``per_label`` documents of each label: ``label`` and ``text``.
 
     ``labels`` has the columns ``id`` and ``label``.  Hashes of the ids choose the documents, so the
-    sample does not change between runs.  Only the chosen ids travel to the texts.
+    sample does not change between runs.  Only the chosen ids travel to the texts.  Ids are ranked
+    within a label only if their hash is low enough to be among the first, so no task gets many more
+    than ``per_label`` of them, however common a label is.
     """
+    # One row per label.
+    shares = labels.groupBy("label").agg(((per_label + 12 * per_label**0.5 + 12) / F.count("*")).alias("share"))
+    place = F.xxhash64("id").cast("double") / 2.0**64 + 0.5  # evenly from 0 to 1
+    few = labels.join(F.broadcast(shares), "label").where(place <= F.col("share"))
     order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = labels.select("id", "label", F.row_number().over(order).alias("n")).where(F.col("n") <= per_label)
+    chosen = few.select("id", "label", F.row_number().over(order).alias("n")).where(F.col("n") <= per_label)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") > 0)
     return texts.join(F.broadcast(chosen), "id").select("label", "text")

@@ -8,7 +8,6 @@ far each can be trusted, so that some wrong bits do no harm.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -24,7 +23,6 @@ from larder.session import ship_library
 SLOT_BITS = 16
 UNDETERMINED = "und"
 BYTES_AT_ONCE = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def trigram_slots(text: str) -> Iterator[np.ndarray]:
@@ -65,7 +63,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, confidence (0 to 1) and whether a second language is nearly as close."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, False
         agreement = self.codes * (self.margins(text) * self.trust)
         losses = np.logaddexp(0, -agreement).sum(axis=1)

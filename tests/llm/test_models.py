@@ -3,7 +3,8 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from larder.llm.language import codewords, detect_language, train_language
+from larder.llm.columns import sample_per_label
+from larder.llm.language import LanguageModel, codewords, detect_language, train_language
 from larder.llm.quality import quality_score, train_quality
 from tests.llm.rows import no_documents, odd_documents, prose
 
@@ -55,3 +56,17 @@ def test_quality_without_examples_or_text(spark):
     model = train_quality(docs, labels)
     assert {round(r[0], 6) for r in docs.select(quality_score(F.col("text"), model)).collect()} == {1.0}
     assert train_quality(no_documents(spark), labels.where("false")) == model
+
+
+def test_a_common_label_gives_the_same_sample_without_ranking_all_of_it(spark):
+    labels = spark.range(60_000).selectExpr("id", "if(id % 50 = 0, 'rare', 'common') as label")
+    docs = labels.selectExpr("id as doc_id", "string(id) as text")
+    found = sample_per_label(labels, docs, "doc_id", "text", 500).collect()
+    ranked = labels.orderBy(F.xxhash64("id"), "id").collect()
+    first = {name: [str(r.id) for r in ranked if r.label == name][:500] for name in ("rare", "common")}
+    assert {name: sorted(r.text for r in found if r.label == name) for name in first} == {k: sorted(v) for k, v in first.items()}
+
+
+def test_signs_that_are_no_letters_have_no_language():
+    model = LanguageModel(["en"], np.ones((1, 1)), np.ones((1 << 16, 1)), np.ones(1))
+    assert [model.predict(text)[0] for text in ("½ ②", "Ⅷ 12", None, "", "é")] == ["und", "und", "und", "und", "en"]
