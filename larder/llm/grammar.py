@@ -29,14 +29,15 @@ def _chosen_pairs(symbols: np.ndarray, end: int, least: int, most: int) -> np.nd
     return np.array(sorted(chosen), dtype=np.uint64)
 
 
-def compress(ids: np.ndarray, first_free: int, end: int = 0, rounds: int = 4, least: int = 8, most: int = 4096):
+def compress(ids: np.ndarray, first_free: int, end: int = 0, least: int = 8, most: int = 4096):
     """Symbols and rules (pairs) for ``ids``; rule ``i`` defines symbol ``first_free + i``.
 
-    Pairs never include ``end``, so every document stays a stretch of its own.
+    Pairs never include ``end``, so every document stays a stretch of its own.  Each pass replaces up to
+    ``most`` pairs; passes go on until no pair occurs ``least`` times.
     """
     symbols = np.asarray(ids, dtype=np.uint32)
     rules = [np.empty((0, 2), dtype=np.uint32)]
-    for _ in range(rounds):
+    while True:
         chosen = _chosen_pairs(symbols, end, least, most) if len(symbols) > 1 else np.empty(0)
         if not len(chosen):
             break

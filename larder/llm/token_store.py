@@ -32,12 +32,14 @@ def _block(number: int, ids: list, counts: list[int], tokens: np.ndarray, first_
     return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema, strict=True)], schema=schema)
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> None:
+def write_tokens(
+    docs: DataFrame, path: str, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", plain_text: bool = False
+) -> None:
     """Encode every whole text, end it with id 0 and write all blocks to ``path``.
 
     ``tokenizer_file`` must be readable on the driver.  A null text counts as empty and so has only
     the end id.  Rows without an id come first; repeated rows are all written.  An empty table writes
-    no block.  Strings that look like special tokens are encoded as ordinary text.
+    no block.  Strings that name a special token become that token, or ordinary text with ``plain_text``.
     """
     spark = docs.sparkSession
     ship_library(spark)
@@ -63,7 +65,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, id_col: str =
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = plain_text
         first_free, schema = tokenizer.get_vocab_size(), to_arrow_schema(blocks)
         number = TaskContext.get().partitionId() << 32
         ids, counts, parts, total = [], [], [], 0

@@ -28,13 +28,20 @@ def test_grammar_round_trips():
             assert np.array_equal(part, ids[start:stop])
 
 
-def test_files_hold_every_document_in_order(spark, tokenizer_file, tmp_path):
+def test_long_repeats_become_few_symbols():
+    ids = np.tile(np.arange(1, 101, dtype=np.uint32), 512)
+    symbols, rules = grammar.compress(ids, 200)
+    assert len(symbols) < 16 and np.array_equal(grammar.expand(symbols, rules, 200), ids)
+
+
+@pytest.mark.parametrize("plain_text", [False, True])
+def test_files_hold_every_document_in_order(spark, tokenizer_file, tmp_path, plain_text):
     texts = {30: "later text", 2: None, 7: "Some words, some WORDS. " * 50, 11: "É \n<|endoftext|>", 5: ""}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    write_tokens(docs, str(tmp_path / "tokens"), tokenizer_file)
+    write_tokens(docs, str(tmp_path / "tokens"), tokenizer_file, plain_text=plain_text)
     got = {row.doc_id: row for row in read_tokens(spark, str(tmp_path / "tokens")).collect()}
     tokenizer, start = Tokenizer.from_file(tokenizer_file), 0
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = plain_text
     for doc_id in sorted(texts):
         ids = np.array([*tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids, 0], dtype="<u4")
         assert (got[doc_id].start, got[doc_id].n_tokens) == (start, len(ids))
