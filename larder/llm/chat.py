@@ -10,6 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _plain(text: Column) -> Column:
+    """Text in which the markers that begin and end a turn are no markers any more."""
+    return F.replace(text, F.lit("<|im_"), F.lit("<\\|im_"))
+
+
 def render_perspectives(
     turns: DataFrame,
     conversation: str = "conv_id",
@@ -28,13 +33,14 @@ def render_perspectives(
     Turns stand in the order of their numbers, ties in that of speaker and text; those without a
     number come first.  Exact repeats of a turn count once.  A null text is an empty turn, a turn
     without a speaker an unnamed user's.  Turns without a conversation belong to no dialogue and are
-    left out, as are conversations in which only the system speaks.
+    left out, as are conversations in which only the system speaks.  Turn markers within a text or a
+    name get a backslash, and line breaks in a name become blanks, so that nobody can forge a turn.
     """
     rows = turns.select(
         F.col(conversation).alias("conversation"),
         F.col(turn).alias("turn"),
         F.col(speaker).cast("string").alias("speaker"),
-        F.coalesce(F.col(text), F.lit("")).alias("text"),
+        _plain(F.coalesce(F.col(text), F.lit(""))).alias("text"),
     ).where(F.col("conversation").isNotNull())
     participants = rows.where(~F.col("speaker").isin(*system_speakers)).select(
         "conversation", F.col("speaker").alias("assistant")
@@ -49,7 +55,7 @@ def render_perspectives(
             F.when(one["speaker"] == F.col("assistant"), "assistant")
             .when(one["speaker"].isin(*system_speakers), "system")
             .when(one["speaker"] == "", "user")
-            .otherwise(F.concat(F.lit("user name="), one["speaker"]))
+            .otherwise(F.concat(F.lit("user name="), F.translate(_plain(one["speaker"]), "\r\n", "  ")))
         )
         return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"))
 

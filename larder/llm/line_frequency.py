@@ -9,8 +9,16 @@ from larder.llm.columns import free_name
 from larder.session import stored
 
 
+#: What may stand at the ends of a line without making it another one.
+WHITE_SPACE = " \t\r\v\f\u00a0\u3000"
+
+
+def _line_key(line: Column) -> Column:
+    return F.xxhash64(F.trim(line, F.lit(WHITE_SPACE)))
+
+
 def _line_keys(text: Column) -> Column:
-    return F.transform(F.split(text, "\n"), lambda line: F.xxhash64(F.trim(line)))
+    return F.transform(F.split(text, "\n"), _line_key)
 
 
 def boilerplate_lines(docs: DataFrame, site: str, text: str, ratio: float, least_pages: int) -> DataFrame:
@@ -52,7 +60,7 @@ def drop_boilerplate(
     found = stored(boilerplate_lines(docs, site, text, ratio, least_pages), "boilerplate")
     key, lines, dropped = free_name(docs, "site_key"), free_name(docs, "site_lines"), free_name(docs, "n_dropped")
     found = found.select(F.col("site").alias(key), F.col("lines").alias(lines))
-    kept = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(lines, F.xxhash64(F.trim(line))))
+    kept = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(lines, _line_key(line)))
     joined = docs.join(found, docs[site].eqNullSafe(found[key]), "left")
     has_lines = F.col(lines).isNotNull() & F.col(text).isNotNull()
     joined = joined.withColumn(key, F.when(has_lines, kept))
