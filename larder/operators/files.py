@@ -136,3 +136,20 @@ def folder_stats(users: DataFrame, files: DataFrame) -> DataFrame:
         total.alias("total_bytes"),
         F.when(total == 0, F.lit("0 MB")).otherwise(size_label(total)).alias("size_label"),
     )
+
+
+def new_uploads(listed: DataFrame, catalog: DataFrame, last_id: int, now) -> DataFrame:
+    """Catalog rows, under ids above ``last_id``, of listed files whose path ``catalog`` does not hold.
+
+    The original name is the stored one without the 32 characters and ``_`` that storage puts before it.
+    """
+    original = F.regexp_replace("filename", "^[^_]{32}_", "")
+    new = listed.join(catalog.select("file_path"), "file_path", "left_anti").withColumns({
+        "id": F.lit(last_id + 1) + F.monotonically_increasing_id(),
+        "original_filename": original,
+        "folder": folder_class(original),
+        "description": F.lit(""),
+        "uploaded_at": F.lit(now).cast("timestamp"),
+    })
+    absent = {c: F.lit(None).cast(t) for c, t in catalog.dtypes if c not in new.columns}
+    return new.withColumns(absent).select(*catalog.columns)

@@ -184,17 +184,22 @@ def previous_in_product(feed: DataFrame, value, name: str, ignore_nulls: bool =
 
 def low_stock_crossings(changes: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
     """Updates that move stock from above the previous reorder point to at or below the new one."""
+    return crossing_alert_columns(crossing_changes(changes, chunk))
+
+
+def crossing_changes(changes: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
+    """The rows of the change feed that fire a low-stock alert."""
     feed = chunked(distinct_changes(changes), chunk)
     above = F.col("current_stock") > F.col("reorder_point")
-    fired = previous_in_product(feed, above, "_prev_above").filter(
+    return previous_in_product(feed, above, "_prev_above").filter(
         (F.col("op") == "update")
         & F.coalesce(F.col("_prev_above"), F.lit(False))
         & F.coalesce(F.col("current_stock") <= F.col("reorder_point"), F.lit(False))
     )
-    return crossing_alert_columns(fired)
 
 
-def crossing_alert_columns(fired: DataFrame) -> DataFrame:
+def crossing_alert_columns(fired: DataFrame, *kept: str) -> DataFrame:
+    """The alert of each firing change, with the columns of the change named in ``kept``."""
     current, reorder = float_text(F.col("current_stock")), float_text(F.col("reorder_point"))
     details = F.to_json(F.struct(
         F.col("product_name").alias("item"),
@@ -207,7 +212,7 @@ def crossing_alert_columns(fired: DataFrame) -> DataFrame:
         F.lit("high").alias("priority"),
         F.concat(F.lit("Low Inventory Alert: "), F.col("product_name")).alias("title"),
         F.concat(F.lit("Current stock ("), current, F.lit(") is below reorder point ("), reorder, F.lit(")")).alias("message"),
-        details.alias("details"),
+        details.alias("details"), *kept,
     )
 
 
@@ -293,16 +298,23 @@ def merge_inventory(inventory: DataFrame, changes: DataFrame, chunk: int = SEQ_C
     return out.select(*cols)
 
 
-def waste_records(changes: DataFrame, inventory: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
-    """One record per waste event of the change feed: date, product, quantity, unit and cost.
+def stock_drops(changes: DataFrame, reason: str, chunk: int = SEQ_CHUNK) -> DataFrame:
+    """The changes made for ``reason``, with the drop from the product's previous stock as ``quantity``.
 
-    The quantity is the drop from the product's previous stock, NULL where that is unknown or did not
-    fall; the cost leaves out missing and negative prices.  Products without a unit count in kg.
+    The quantity is NULL where either stock is unknown or the stock did not fall.
     """
     feed = previous_in_product(chunked(distinct_changes(changes), chunk), F.col("current_stock"), "_before")
     dropped = F.when(F.col("_before") > F.col("current_stock"), F.col("_before") - F.col("current_stock"))
+    return feed.filter(F.col("reason") == reason).withColumn("quantity", dropped)
+
+
+def waste_records(changes: DataFrame, inventory: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
+    """One record per waste event of the change feed: date, product, quantity, unit and cost.
+
+    The cost leaves out missing and negative prices.  Products without a unit count in kg.
+    """
     prices = inventory.select(F.col("id").alias("product_id"), "unit", F.when(F.col("unit_price") >= 0, F.col("unit_price")).alias("_price"))
-    events = feed.filter(F.col("reason") == "waste").select("user_id", "product_id", "changed_at", dropped.alias("quantity"))
+    events = stock_drops(changes, "waste", chunk).select("user_id", "product_id", "changed_at", "quantity")
     return events.join(prices, "product_id", "left").select(
         "user_id", utc_date(F.col("changed_at")).alias("waste_date"), "product_id", "quantity",
         F.coalesce("unit", F.lit("kg")).alias("unit"), (F.col("quantity") * F.col("_price")).alias("cost"),
@@ -315,3 +327,26 @@ def waste_costs(records: DataFrame) -> DataFrame:
     return records.groupBy("user_id", "waste_date").agg(
         F.count("*").alias("waste_events"), F.sum(F.when(in_kg, F.col("quantity"))).alias("waste_kg"), F.sum("cost").alias("cost_impact")
     )
+
+
+def stock_outlook(inventory: DataFrame, changes: DataFrame, as_of, chunk: int = SEQ_CHUNK) -> DataFrame:
+    """How many days each product's stock lasts at its real usage, and how much expires before it is used.
+
+    Usage is the mean per day from the product's first change to ``as_of``; later changes do not count.
+    A figure is NULL where anything that it needs is unknown.
+    """
+    today = F.lit(as_of).cast("date")
+    past = changes.filter(utc_date(F.col("changed_at")) <= today)
+    first = past.groupBy(F.col("product_id").alias("id")).agg(F.min(utc_date(F.col("changed_at"))).alias("_first"))
+    used = stock_drops(past, "usage", chunk).groupBy(F.col("product_id").alias("id")).agg(F.sum("quantity").alias("_used"))
+    products = inventory.join(used, "id", "left").join(first, "id", "left")
+    daily = F.col("_used") / (F.date_diff(today, F.col("_first")) + 1)
+    not_below_zero = lambda value: F.when(value < 0, F.lit(0).cast("double")).otherwise(value)
+    stock, days = not_below_zero(F.col("current_stock")), F.date_diff(F.col("expiry_date"), today)
+    figures = products.withColumns({"daily_usage": daily, "_stock": stock, "days_until_expiry": days})
+    waste = F.col("_stock") - F.col("daily_usage") * not_below_zero(F.col("days_until_expiry").cast("double"))
+    price = F.when(F.col("unit_price") >= 0, F.col("unit_price"))
+    return figures.withColumn("expected_waste", not_below_zero(waste)).select(
+        "id", "user_id", "daily_usage", F.try_divide("_stock", "daily_usage").alias("days_left"), "days_until_expiry",
+        "expected_waste", (F.col("expected_waste") * price).alias("waste_cost"),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.calendar import utc_date, weekday_sunday0
+from larder.functions.text import strip_whitespace
 
 AGE_GROUPS = ("18-25", "26-35", "36-50", "51-65", "65+")
 MONEY = "decimal(38,10)"
@@ -152,3 +153,24 @@ def menu_performance(menu: DataFrame, sales: DataFrame) -> DataFrame:
         "popularity_score": F.coalesce(share, F.lit(0.0)),
     })
     return figures.select(*menu.columns, "units_sold", "revenue", "gross_profit", "profit_margin")
+
+
+def weather_impact(sales: DataFrame) -> DataFrame:
+    """How far a tenant's customers per day differ from its usual number in each kind of weather.
+
+    A day has the weather that most of its sales record, the first by name among equals; days without
+    any are left out.
+    """
+    name = F.lower(strip_whitespace(F.col("weather_condition")))
+    noted = sales.groupBy("user_id", "transaction_date", F.when(name != "", name).alias("weather")).agg(F.count("*").alias("_n"))
+    most_first = F.when(F.col("weather").isNotNull(), F.struct(-F.col("_n"), F.col("weather")))
+    days = noted.groupBy("user_id", "transaction_date").agg(
+        F.sum("_n").alias("customers"), F.min_by("weather", most_first).alias("weather")
+    ).filter(F.col("weather").isNotNull())
+    kinds = days.groupBy("user_id", "weather").agg(F.count("*").alias("days"), F.sum("customers").alias("_customers"))
+    tenant = Window.partitionBy("user_id")
+    usual = F.sum("_customers").over(tenant) / F.sum("days").over(tenant)
+    average = F.col("_customers") / F.col("days")
+    return kinds.select(
+        "user_id", "weather", "days", average.alias("avg_customers"), ((average / usual - 1) * 100).alias("impact_percent")
+    )

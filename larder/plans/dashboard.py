@@ -7,14 +7,17 @@ run for forecast views, the last sale date for sales counters.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from larder.operators import dishes as dish_ops
 from larder.operators import files as file_ops
 from larder.operators import forecasts as fc_ops
 from larder.operators import sales as sales_ops
 from larder.plans.defaults import last_date_of, last_value
-from larder.session import scratch_path, stored
+from larder.session import path_exists, scratch_path, stored
 from larder.sources.tables import read_table
 
 
@@ -124,6 +127,35 @@ def menu_performance_job(spark: SparkSession, tables_dir: str, output_dir: str |
     )
 
 
+def weather_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_ops.weather_impact(_t(spark, tables_dir, "sales_transactions"))
+
+
+def forecast_dishes_job(spark: SparkSession, tables_dir: str, as_of=None, store_dir: str | None = None) -> DataFrame:
+    """Forecast every active dish's sales of the next seven days and append them to ``store_dir/forecasts``.
+
+    ``as_of`` defaults to the date of the last sale.
+    """
+    sales, stored_forecasts = _t(spark, tables_dir, "sales_transactions"), _t(spark, tables_dir, "forecasts")
+    as_of = as_of if as_of is not None else last_value(sales, "transaction_date")
+    days = dish_ops.dish_forecasts(_t(spark, tables_dir, "menu_items"), sales, as_of)
+    path = os.path.join(store_dir or scratch_path(spark, "dish-forecasts"), "forecasts")
+    known = stored_forecasts.select("id")
+    if path_exists(spark, path):
+        known = known.union(spark.read.parquet(path).select("id"))
+    batch = days.withColumnRenamed("menu_item_id", "target_item_id").withColumns({
+        "target_type": F.lit("item"), "model_name": F.lit(dish_ops.MODEL_NAME), "confidence_interval": F.lit(dish_ops.COVERAGE),
+    })
+    rows = fc_ops.new_forecast_rows(known, batch, dt.datetime.now(dt.timezone.utc))
+    absent = {c: F.lit(None).cast(t) for c, t in stored_forecasts.dtypes if c not in rows.columns}
+    rows = stored(rows.withColumns(absent).select(*stored_forecasts.columns), "dish-forecast-rows")
+    rows.write.mode("append").parquet(path)
+    return rows.select(
+        "user_id", F.col("target_item_id").alias("menu_item_id"), "forecast_date", "predicted_demand", "confidence_lower",
+        "confidence_upper",
+    )
+
+
 def open_alerts_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     return sales_ops.open_alerts(_t(spark, tables_dir, "alerts"), k)
 

@@ -80,6 +80,14 @@ def waste_costs_job(spark: SparkSession, tables_dir: str, output_dir: str | None
     return inv.waste_costs(spark.read.parquet(out))
 
 
+def stock_outlook_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Days each product's stock lasts at its real usage, and the part that expires unused; ``as_of``
+    defaults to the date of the last stock change."""
+    changes = read_table(spark, tables_dir, "stock_changes")
+    as_of = as_of if as_of is not None else last_date_of(changes, "changed_at")
+    return inv.stock_outlook(read_table(spark, tables_dir, "inventory"), changes, as_of)
+
+
 def add_products(listed: DataFrame, inventory_path: str, tables_dir: str, store_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """Append a product list to the inventory stored at ``inventory_path``; returns the added rows.
 
