@@ -35,12 +35,17 @@ SENTENCES = {
     "gpl3-ref": "This work is licensed under the GNU General Public License, version 3.",
     "gpl3-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "gpl2-later": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "lgpl3-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "lgpl21-later": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "agpl3-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "mpl2-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "cc-by-nc-4": "Licensed under CC BY-NC 4.0.",
     "cc-by-4": "Licensed under CC BY 4.0.",
     "cc-by-sa-4": "Licensed under CC BY-SA 4.0.",
     "cc-by-4-work": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "cc-by-sa-4-work": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "cc0-dedication": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide.",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
 #: Licences and the sentences that make them, in the order in which the rules apply.
@@ -59,18 +64,28 @@ RULES = [
     ("GPL-3.0-or-later", ["gpl3-later"]),
     ("GPL-2.0-or-later", ["gpl2-later"]),
     ("GPL-3.0-only", ["gpl3-ref"]),
+    ("LGPL-3.0-or-later", ["lgpl3-later"]),
+    ("LGPL-2.1-or-later", ["lgpl21-later"]),
+    ("AGPL-3.0-or-later", ["agpl3-later"]),
     ("MPL-2.0", ["mpl2-terms"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
     ("CC-BY-4.0", ["cc-by-4"]),
     ("CC-BY-4.0", ["cc-by-4-work"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4-work"]),
+    ("CC0-1.0", ["cc0-dedication"]),
+    ("Unlicense", ["unlicense"]),
 ]
 
+# Source files often name their licence in a tag line only.
+_TAGS = {f"spdx-{name.lower()}": name for name, _ in RULES}
+SENTENCES |= {tag: f"SPDX-License-Identifier: {name}" for tag, name in _TAGS.items()}
+RULES += [(name, [tag]) for tag, name in _TAGS.items()]
+
 #: Sentences end at these marks before white space, and at empty lines.
 SENTENCE_END = r"(?<=[.;:!?])\s+|\n[ \t\r]*\n"
 #: Every known sentence has one of these in lower case.
-CLUES = ("licen", "redistribut", "permission", "copyright notice", "merchantability")
+CLUES = ("licen", "redistribut", "permission", "copyright notice", "merchantability", "neighboring", "unencumbered")
 
 
 def _normalised(text: Column) -> Column:

@@ -48,6 +48,15 @@ def test_known_sentences_may_wrap_anywhere(spark):
     assert {r.doc_id: r.sentences for r in found} == {i: [name] for i, name in enumerate(SENTENCES)}
 
 
+def test_tag_lines_name_a_licence(spark):
+    texts = [
+        "// SPDX-License-Identifier: Apache-2.0\nimport a", "/* SPDX-License-Identifier: LGPL-2.1-or-later */",
+        "# SPDX-License-Identifier: MIT AND a licence made up for the test", "spdx-license-identifier: mit\n\nReleased under the MIT License.",
+    ]
+    found = scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.licences for r in found} == {0: ["Apache-2.0"], 1: ["LGPL-2.1-or-later"], 3: ["MIT"]}
+
+
 def test_licences_of_odd_rows(spark):
     assert scan_licences(odd_documents(spark)).count() == 0
     assert scan_licences(no_documents(spark)).count() == 0
