@@ -22,9 +22,9 @@ from larder.operators import items as item_ops
 from larder.operators import ledger as ledger_ops
 from larder.operators import models as model_ops
 from larder.operators import sales as sales_ops
-from larder.plans import accounts, dashboard, features, forecasting, inventory, models, reports, upkeep
+from larder.plans import accounts, dashboard, features, forecasting, inventory, models, nightly, reports, upkeep
 
-MODULES = (forecasting, features, inventory, dashboard, accounts, models, reports, upkeep)
+MODULES = (forecasting, features, inventory, dashboard, accounts, models, nightly, reports, upkeep)
 OPERATOR_MODULES = (item_ops, feature_ops, inventory_ops, forecast_ops, sales_ops, file_ops, accounts_ops,
                     ledger_ops, model_ops)
 
