@@ -1,10 +1,10 @@
 """Streaming jobs on change and sales rows built here, with a stop and restart from checkpoint."""
 
 import datetime as dt
-
+import os
 
 from larder.operators import inventory, sales
-from larder.streaming.daily_sales import current_summary, start_daily_sales_stream
+from larder.streaming.daily_sales import current_summary, start_daily_sales_stream, write_base
 from larder.streaming.low_stock import start_low_stock_stream
 
 CHANGE_SCHEMA = ("change_id long, product_id long, user_id long, seq long, op string, reason string, "
@@ -98,6 +98,24 @@ def test_daily_sales_stream_counts_late_rows_once_across_restart(spark, tmp_path
     assert day0[2:] == (3, 3, 15.5, 7.75)
 
 
+def test_reading_starts_from_the_latest_base(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+    schema = spark.createDataFrame([], SALES_SCHEMA).schema
+    rows = [_sale(i, i % 4, 4 + i, float(i)) for i in range(9)]
+    for row in rows:
+        _land(spark, [row], SALES_SCHEMA, landing)
+        start_daily_sales_stream(spark, landing, schema, out, ckpt, batches_per_folder=3).awaitTermination()
+    want = sorted(tuple(r) for r in sales.daily_sales_summary(spark.createDataFrame(rows, SALES_SCHEMA)).collect())
+    assert sorted(tuple(r) for r in current_summary(spark, out).collect()) == want
+    last = max(int(name.split("-")[1]) for name in os.listdir(out) if name.startswith("updates"))
+    read = {file.split(f"{out}/")[1].split("/")[0] for file in current_summary(spark, out).inputFiles()}
+    assert last >= 3 and {name for name in read if not name.startswith("base-")} <= {f"updates-{last}"}
+    assert len([name for name in read if name.startswith("base-")]) == 1
+    # A batch that runs again after a stop writes its base again.
+    write_base(spark, out, last)
+    assert sorted(tuple(r) for r in current_summary(spark, out).collect()) == want
+
+
 def test_a_future_date_does_not_shut_out_later_sales(spark, tmp_path):
     landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
     schema = spark.createDataFrame([], SALES_SCHEMA).schema
