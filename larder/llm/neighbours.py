@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from larder.session import ship_library, stored
 
 LEAF = 128
-#: Numbers held by a shard's vectors and by a block of queries.
+#: Numbers held by a shard's vectors, by a block of queries, and by the queries searched at once.
+#: A tree travels once per block; larger blocks move less data, in longer tasks.
 SHARD_NUMBERS = 1 << 20
-BLOCK_NUMBERS = 1 << 14
+BLOCK_NUMBERS = 1 << 18
+SEARCH_NUMBERS = 1 << 14
 
 
 def distances(one: np.ndarray, two: np.ndarray) -> np.ndarray:
@@ -131,13 +133,17 @@ def nearest_neighbours(
         for batch in batches:
             for row in batch.itertuples():
                 tree: VantageTree = pickle.loads(row.tree)
-                best, found = tree.search(np.asarray(row.numbers).reshape(len(row.ids), -1), k + 1, relax)
-                for query, away, places in zip(row.ids, best, found, strict=True):
-                    # One more than asked for, as the query's own row may be among them.
-                    ids = [tree.ids[tree.starts[p] : tree.starts[p + 1]] for p in places if p >= 0]
-                    ids = [np.unique(x[x != query])[:k] for x in ids]
-                    scores = np.repeat(away[: len(ids)], [len(x) for x in ids])
-                    yield pd.DataFrame({"query_id": query, "id": np.concatenate(ids), "score": scores})
+                queries = np.asarray(row.numbers).reshape(len(row.ids), -1)
+                at_once = max(1, SEARCH_NUMBERS // queries.shape[1])
+                for start in range(0, len(queries), at_once):
+                    part = slice(start, start + at_once)
+                    best, found = tree.search(queries[part], k + 1, relax)
+                    for query, away, places in zip(row.ids[part], best, found, strict=True):
+                        # One more than asked for, as the query's own row may be among them.
+                        ids = [tree.ids[tree.starts[p] : tree.starts[p + 1]] for p in places if p >= 0]
+                        ids = [np.unique(x[x != query])[:k] for x in ids]
+                        scores = np.repeat(away[: len(ids)], [len(x) for x in ids])
+                        yield pd.DataFrame({"query_id": query, "id": np.concatenate(ids), "score": scores})
 
     found = pairs.join(trees, ["size", "shard"]).select("ids", "numbers", "tree")
     found = found.mapInPandas(search, "query_id long, id long, score double")

@@ -1,5 +1,8 @@
 import numpy as np
 
+import pytest
+
+from larder.llm import neighbours
 from larder.llm.neighbours import VantageTree, nearest_neighbours
 
 
@@ -8,7 +11,9 @@ def plain_neighbours(rows, query_id, query, k):
     return [(i, d) for d, i in sorted(away)[:k]]
 
 
-def test_search_is_exact_with_ties_and_copies(spark):
+@pytest.mark.parametrize("numbers", [neighbours.SEARCH_NUMBERS, 12])
+def test_search_is_exact_with_ties_and_copies(spark, monkeypatch, numbers):
+    monkeypatch.setattr(neighbours, "BLOCK_NUMBERS", 2 * numbers)
     rng = np.random.default_rng(2)
     rows = [(i, [float(x) for x in rng.integers(-2, 3, 4)]) for i in range(1200)]
     rows = [(i, v) for i, v in rows if any(v)] + [(5000 + i, [1.0, 1.0, 1.0, 1.0]) for i in range(300)]
