@@ -23,7 +23,7 @@ LEAF = 128
 #: A tree travels once per block; larger blocks move less data, in longer tasks.
 SHARD_NUMBERS = 1 << 20
 BLOCK_NUMBERS = 1 << 18
-SEARCH_NUMBERS = 1 << 14
+SEARCH_NUMBERS = 1 << 16
 
 
 def distances(one: np.ndarray, two: np.ndarray) -> np.ndarray:
