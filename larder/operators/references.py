@@ -35,6 +35,8 @@ REFERENCES = (
 )
 #: Tables whose rows belong to no other tenant: any row may point to them.
 SHARED_TABLES = ("users", "meals")
+#: A hash takes some 50 bytes in each executor.
+MOST_FAULTS_SENT = 5_000_000
 
 
 def _set_references(table: str, references: tuple[Reference, ...]) -> Column:
@@ -91,12 +93,23 @@ def reference_summary(checked: DataFrame, references: tuple[Reference, ...] = RE
     return every.join(found, ["table_name", "column_name"], "left").fillna(0)
 
 
-def rows_at_fault(tables: Mapping[str, DataFrame], checked: DataFrame, references: tuple[Reference, ...] = REFERENCES) -> DataFrame:
-    """The rows behind the faults, once per column at fault, as JSON beside the names of table and column."""
+def rows_at_fault(tables: Mapping[str, DataFrame], checked: DataFrame, references: tuple[Reference, ...] = REFERENCES,
+                  most_sent: int = MOST_FAULTS_SENT) -> DataFrame:
+    """The rows behind the faults, once per column at fault, as JSON beside the names of table and column.
+
+    Up to ``most_sent`` faults, their hashes go to every task, so that only rows at fault are shuffled.
+    """
     faults = checked.where("fault IS NOT NULL").alias("f")
+    hashes = faults.select(F.xxhash64("column_name", "value", "user_id").alias("hash")).distinct()
+    send = faults.count() <= most_sent
+    user_type = checked.schema["user_id"].dataType
 
     def of_table(name: str) -> DataFrame:
         rows = tables[name].select(F.struct("*").alias("row"), F.explode(_set_references(name, references)).alias("r"))
+        if send:
+            # Rows with an equal hash but no fault drop out in the join below.
+            found = F.xxhash64("r.column_name", "r.value", F.col("row.user_id").cast(user_type))
+            rows = rows.join(F.broadcast(hashes), found == F.col("hash"), "left_semi")
         same = [
             F.col("f.table_name") == name, F.col("r.column_name") == F.col("f.column_name"),
             F.col("r.value") == F.col("f.value"), F.col("row.user_id").eqNullSafe(F.col("f.user_id")),

@@ -88,6 +88,24 @@ def test_rows_at_fault_are_named_with_their_column(spark):
         ("item", "missing", 2), ("item", "other_tenant", 0), ("item", "other_tenant", 1), ("item", "other_tenant", 1),
         ("user_id", "missing", 3),
     ]
+    # The same rows come out if there are too many faults to send to every task.
+    assert sorted(references.rows_at_fault(tables, checked, refs, most_sent=0).collect()) == sorted(rows)
+
+
+def test_only_rows_at_fault_are_shuffled(spark):
+    refs = (references.Reference("sales", "item", "items"),)
+    tables = {
+        "items": spark.range(10).selectExpr("id", "1L AS user_id"),
+        "sales": spark.range(20_000).selectExpr("1L AS user_id", "if(id = 7, 99L, id % 10) AS item"),
+    }
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = references.rows_at_fault(tables, references.checked_values(tables, refs), refs)
+        assert [json.loads(r.row) for r in rows.collect()] == [{"user_id": 1, "item": 99}]
+        assert "BroadcastHashJoin" in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def test_only_new_uploads_are_registered(spark, sf_small, tmp_path):
