@@ -17,7 +17,7 @@ from larder.operators import files as file_ops
 from larder.operators import forecasts as fc_ops
 from larder.operators import sales as sales_ops
 from larder.plans.defaults import last_date_of, last_value
-from larder.session import path_exists, scratch_path, stored
+from larder.session import folder_ranges, path_exists, read_folders, scratch_path, stored
 from larder.sources.tables import read_table
 
 
@@ -69,12 +69,12 @@ def append_forecasts(stored_path: str, batch: DataFrame, now: dt.datetime | None
     Existing files are never rewritten; the appended rows get new ids, defaults and ``created_at``.
     """
     spark = batch.sparkSession
-    table = spark.read.parquet(stored_path)
+    table = read_folders(spark, stored_path)
     now = now or dt.datetime.now(dt.timezone.utc)
     rows = fc_ops.new_forecast_rows(table, batch, now).select(*table.columns)
     # Ranges of tenants keep the number of files near that of the tasks and split large tenants.
-    rows.repartitionByRange("user_id", "id").write.mode("append").partitionBy("user_id").parquet(stored_path)
-    return spark.read.parquet(stored_path)
+    rows.repartitionByRange(folder_ranges(spark), "user_id", "id").write.mode("append").partitionBy("user_id").parquet(stored_path)
+    return read_folders(spark, stored_path)
 
 
 def retire_forecasts_job(spark: SparkSession, tables_dir: str, as_of=None, output_dir: str | None = None) -> DataFrame:

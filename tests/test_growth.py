@@ -6,6 +6,7 @@ import json
 from larder.operators import forecasts, sales
 from larder.operators.accounts import active_sessions
 from larder.plans.accounts import register_accounts
+from larder.plans.dashboard import append_forecasts
 from larder.plans.inventory import add_products
 
 NOW = dt.datetime(2025, 3, 1, 12, tzinfo=dt.timezone.utc)
@@ -104,3 +105,14 @@ def test_dish_figures_come_from_sales(spark):
     assert (got[1].avg_daily_sales, got[1].popularity_score) == (1.0, 0.5)
     assert (got[2].units_sold, got[2].revenue, got[2].gross_profit, got[2].profit_margin, got[2].popularity_score) == (4, 0.0, None, None, 1.0)
     assert (got[3].units_sold, got[3].gross_profit, got[3].avg_daily_sales, got[3].popularity_score) == (0, 0.0, 0.0, 0.0)
+
+
+def test_several_tasks_create_the_folders_of_an_append(spark, tmp_path):
+    path = tmp_path / "forecasts"
+    rows = spark.range(60).selectExpr(
+        "id", "id AS user_id", "1.0D AS predicted_demand", "0.9D AS confidence_interval", "'overall' AS target_type",
+        "'active' AS status", "timestamp'2025-01-01' AS created_at")
+    rows.where("id < 1").write.partitionBy("user_id").parquet(str(path))
+    assert append_forecasts(str(path), rows.where("id >= 1").select("user_id", "predicted_demand"), NOW).count() == 60
+    writers = {file.name.split("-")[1] for file in path.glob("user_id=*/*.parquet") if file.parent.name != "user_id=0"}
+    assert len(writers) > 1
