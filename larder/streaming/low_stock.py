@@ -10,10 +10,13 @@ crossing rule.
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from larder.operators.inventory import crossing_alert_columns
@@ -30,27 +33,33 @@ FIRED_COLUMNS = ["product_id", "user_id", "change_id", "seq", "current_stock", "
 
 
 def _apply_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    changes = pd.concat(list(batches)).sort_values("change_id", kind="stable")
-    seq, stock, reorder, deleted = state.get if state.exists else (None, None, None, False)
-    # A change applies if its sequence is above all before it, those of earlier batches included.
-    highest = changes["seq"].cummax().shift(fill_value=changes["seq"].min() - 1)
-    applied = changes[(changes["seq"] > highest) & (seq is None or changes["seq"] > seq)]
-    if len(applied):
-        gone = applied["op"] == "delete"
-        levels = applied[["current_stock", "reorder_point"]].astype("float64").mask(gone)
-        before = levels.shift()
-        before.iloc[0] = (None, None) if deleted else (stock, reorder)
-        # Comparisons with a missing level are false.
-        crossed = (before["current_stock"] > before["reorder_point"]) & (levels["current_stock"] <= levels["reorder_point"])
-        last = [None if pd.isna(x) else float(x) for x in levels.iloc[-1]]
-        state.update((int(applied["seq"].iloc[-1]), *last, bool(gone.iloc[-1])))
-        yield applied.loc[crossed & (applied["op"] == "update"), FIRED_COLUMNS]
+    changes = [json.loads(text) for batch in batches for text in batch["change"]]
+    changes.sort(key=lambda change: change["change_id"])
+    seq, stock, reorder, deleted = state.get if state.exists else (-math.inf, None, None, False)
+    above = not deleted and None not in (stock, reorder) and stock > reorder
+    applied, fired = False, []
+    for change in changes:
+        if change["seq"] > seq:
+            applied, seq, deleted = True, change["seq"], change["op"] == "delete"
+            # Comparisons with a missing level (NaN) are false.
+            stock, reorder = (float(change.get(name, "nan")) for name in ("current_stock", "reorder_point"))
+            if above and change["op"] == "update" and stock <= reorder:
+                fired.append({**change, "current_stock": stock, "reorder_point": reorder})
+            above = not deleted and stock > reorder
+    if applied:
+        levels = [None if deleted or math.isnan(level) else level for level in (stock, reorder)]
+        state.update((seq, *levels, deleted))
+    if fired:
+        yield pd.DataFrame(fired, columns=FIRED_COLUMNS, dtype="object")
 
 
 def crossing_alerts_stream(changes: DataFrame) -> DataFrame:
     """Alerts from a streaming DataFrame of stock changes (the ``stock_changes`` columns)."""
     ship_library(changes.sparkSession)
-    fired = changes.groupBy("product_id").applyInPandasWithState(
+    # Every column of every product's rows is converted to pandas by itself.  That takes most of the time when
+    # products have few changes each, so a change travels as one text.
+    change = F.to_json(F.struct(*FIRED_COLUMNS, "op")).alias("change")
+    fired = changes.select("product_id", change).groupBy("product_id").applyInPandasWithState(
         _apply_changes, FIRED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     return crossing_alert_columns(fired)

@@ -5,7 +5,7 @@ import os
 
 from larder.operators import inventory, sales
 from larder.streaming.daily_sales import current_summary, start_daily_sales_stream, write_base
-from larder.streaming.low_stock import start_low_stock_stream
+from larder.streaming.low_stock import crossing_alerts_stream, start_low_stock_stream
 
 CHANGE_SCHEMA = ("change_id long, product_id long, user_id long, seq long, op string, reason string, "
                  "current_stock double, reorder_point double, minimum_stock double, product_name string, changed_at timestamp")
@@ -71,6 +71,30 @@ def test_one_product_with_very_many_changes(spark, tmp_path):
     assert streamed.exceptAll(batch).isEmpty()
 
 
+def test_many_products_with_few_changes_are_cheap_and_keep_their_values(spark, tmp_path):
+    large = (1 << 53) + 1
+    rows = [
+        _change(1, large, 1, "insert", float("inf"), 0.1), _change(2, large, large, "update", 0.1, 0.1),
+        _change(3, 2, 1, "insert", 80.0), (*_change(4, 2, 2, "update", 1e-05)[:-2], 'a "b", \u00e9\n', T0),
+        _change(5, 3, 1, "insert", 80.0), _change(6, 3, 2, "update", float("nan")), _change(7, 3, 3, "update", 10.0),
+    ]
+    rows[3] = (*rows[3][:2], None, *rows[3][3:])
+    landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+    _land(spark, rows, CHANGE_SCHEMA, landing)
+    schema = spark.createDataFrame([], CHANGE_SCHEMA).schema
+    start_low_stock_stream(spark, landing, schema, out, ckpt).awaitTermination()
+    got = {r.product_id: (r.user_id, r.change_id, r.seq, r.details) for r in spark.read.parquet(out).collect()}
+    assert got == {
+        large: (7, 2, large, '{"item":"p%d","current":0.1,"reorder":0.1}' % large),
+        2: (None, 4, 2, '{"item":"a \\"b\\", \u00e9\\n","current":1.0E-5,"reorder":50.0}'),
+    }
+    # Python converts each column of each product by itself, so a change has to travel in one.
+    step = crossing_alerts_stream(spark.readStream.schema(schema).parquet(landing))._jdf.queryExecution().analyzed()
+    while step.nodeName() != "FlatMapGroupsInPandasWithState":
+        step = step.children().head()
+    assert step.children().head().output().size() <= 3
+
+
 SALES_SCHEMA = ("id long, user_id long, transaction_date date, menu_item_id long, quantity long, unit_price double, "
                 "total_amount double, customer_age_group string, customer_gender string, weather_condition string, "
                 "temperature double, created_at timestamp")
