@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from larder.operators import forecasts as fc_ops
 from larder.operators import items
 from larder.plans.defaults import last_value
-from larder.session import scratch_path, stored
+from larder.session import few_listing_tasks, folder_ranges, scratch_path, stored
 from larder.sources.tables import read_table
 
 MEAL_METRICS = (
@@ -32,7 +32,7 @@ def metric_value(summary: DataFrame, key: str, metrics) -> DataFrame:
 
 def _write_csv(df: DataFrame, key: str, path: str) -> None:
     """One CSV file per key value: rows are clustered by key before the partitioned write."""
-    df.repartition(key).write.mode("overwrite").option("header", "true").partitionBy(key).csv(path)
+    df.repartition(folder_ranges(df.sparkSession), key).write.mode("overwrite").option("header", "true").partitionBy(key).csv(path)
 
 
 def export_reports(history: DataFrame, meals: DataFrame, forecasts: DataFrame, actuals: DataFrame,
@@ -48,8 +48,9 @@ def export_reports(history: DataFrame, meals: DataFrame, forecasts: DataFrame, a
     _write_csv(metric_value(fc_ops.report_summary(detail), "user_id", TENANT_METRICS), "user_id",
                os.path.join(out_dir, "tenant_metrics"))
     spark = history.sparkSession
-    written = spark.read.option("header", "true").schema("metric string, value string, meal_id long").csv(
-        os.path.join(out_dir, "meal_metrics"))
+    with few_listing_tasks(spark):
+        written = spark.read.option("header", "true").schema("metric string, value string, meal_id long").csv(
+            os.path.join(out_dir, "meal_metrics"))
     return written.select("meal_id", "metric", "value")
 
 

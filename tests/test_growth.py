@@ -8,6 +8,7 @@ from larder.operators.accounts import active_sessions
 from larder.plans.accounts import register_accounts
 from larder.plans.dashboard import append_forecasts
 from larder.plans.inventory import add_products
+from larder.plans.reports import _write_csv
 
 NOW = dt.datetime(2025, 3, 1, 12, tzinfo=dt.timezone.utc)
 AUDIT = ("id long, user_id long, action string, entity_type string, entity_id long, details string, ip_address string, "
@@ -116,3 +117,10 @@ def test_several_tasks_create_the_folders_of_an_append(spark, tmp_path):
     assert append_forecasts(str(path), rows.where("id >= 1").select("user_id", "predicted_demand"), NOW).count() == 60
     writers = {file.name.split("-")[1] for file in path.glob("user_id=*/*.parquet") if file.parent.name != "user_id=0"}
     assert len(writers) > 1
+
+
+def test_several_tasks_create_the_folders_of_a_report(spark, tmp_path):
+    path = tmp_path / "report"
+    _write_csv(spark.range(120).selectExpr("id % 60 AS user_id", "id AS value"), "user_id", str(path))
+    files = list(path.glob("user_id=*/*.csv"))
+    assert len(files) == 60 and len({file.name.split("-")[1] for file in files}) > 1
